@@ -59,15 +59,15 @@ def parse_delimited(df: DataFrame, col: str, sep: str, fields: Sequence[tuple[st
 
 
 def _json_kind(v: Column, path: str) -> Column:
-    return F.schema_of_variant(F.variant_get(v, path))
+    return F.schema_of_variant(F.variant_get(v, path, "variant"))
 
 
-def parse_json_strict(df: DataFrame, col: str, fields: Sequence[tuple[str, str, bool]],
+def parse_json_strict(df: DataFrame, col: str, fields: Sequence[tuple],
                       on_error: str = "flag", valid: str = "_valid") -> DataFrame:
     """Decode JSON objects into typed columns, requiring every named field.
 
-    ``fields`` lists ``(name, kind, nullable)`` with kind ``integer``,
-    ``number`` or ``string``. A record is valid when it is a JSON object
+    ``fields`` lists ``(name, kind, nullable[, spark_type])`` with kind
+    ``integer``, ``number`` or ``string``. A record is valid when it is a JSON object
     holding each field with a value of that kind (or JSON null where
     nullable); other fields are ignored. ``on_error`` is ``"flag"``,
     ``"drop"`` or ``"fail"`` as in ``parse_delimited``.
@@ -76,7 +76,7 @@ def parse_json_strict(df: DataFrame, col: str, fields: Sequence[tuple[str, str,
     df = df.withColumn("_v", v)
     ok = F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT"), F.lit(False))
     typed = {}
-    for name, kind, nullable in fields:
+    for name, kind, nullable, *cast in fields:
         k = _json_kind(F.col("_v"), f"$.{name}")
         if kind == "integer":
             good, spark_type = k == "BIGINT", "bigint"
@@ -87,7 +87,7 @@ def parse_json_strict(df: DataFrame, col: str, fields: Sequence[tuple[str, str,
         if nullable:
             good = good | (k == "VOID")
         ok = ok & F.coalesce(good, F.lit(False))
-        typed[name] = F.try_variant_get(F.col("_v"), f"$.{name}", spark_type)
+        typed[name] = F.try_variant_get(F.col("_v"), f"$.{name}", cast[0] if cast else spark_type)
     df = df.withColumn(valid, ok)
     if on_error == "fail":
         df = df.withColumn(valid, F.when(F.col(valid), F.lit(True)).otherwise(

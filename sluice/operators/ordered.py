@@ -149,18 +149,20 @@ def with_halo(df: DataFrame, t: str, width: int, lookback: int = 0,
             .drop("_ids"))
 
 
-def with_arrival_max(df: DataFrame, order: str, value: str, width: int,
+def with_arrival_max(df: DataFrame, order: str | Sequence[str], value: str, width: int,
                      name: str = "arrival_max") -> DataFrame:
     """Add the greatest ``value`` among rows earlier in ``order`` (global, not
     per key), or null for the first row.
 
-    Rows are cut into ranges of ``width`` consecutive order values; a running
-    maximum runs inside each range, and a prefix maximum over the per-range
-    summary (one row per range) supplies what came before.
+    ``order`` is one column or several (the first numeric). Rows are cut into
+    ranges of ``width`` on the first order column; a running maximum runs
+    inside each range, and a prefix maximum over the per-range summary (one
+    row per range) supplies what came before.
     """
+    order = _keys(order)
     rb = "_range"
-    df = df.withColumn(rb, F.floor(F.col(order) / F.lit(width)).cast("bigint"))
-    w = Window.partitionBy(rb).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    df = df.withColumn(rb, F.floor(F.col(order[0]) / F.lit(width)).cast("bigint"))
+    w = Window.partitionBy(rb).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     df = df.withColumn("_inr", F.max(value).over(w))
     summary = df.groupBy(rb).agg(F.max(value).alias("_m"))
     # One row per range: the prefix scan over ranges is small by construction.

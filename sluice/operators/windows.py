@@ -71,7 +71,7 @@ def count_window(df: DataFrame, key: str, order: str, n: int, width: int,
     return agg.select(key, "batch_no", *[F.col("_rows")[c].alias(c) for c in cols])
 
 
-def late_rows(df: DataFrame, order: str, t_ms: str, size_ms: int, delay_ms: int,
+def late_rows(df: DataFrame, order: str | Sequence[str], t_ms: str, size_ms: int, delay_ms: int,
               range_width: int = 1 << 16) -> DataFrame:
     """Flag rows whose tumbling window had closed when they arrived.
 
@@ -88,14 +88,14 @@ def late_rows(df: DataFrame, order: str, t_ms: str, size_ms: int, delay_ms: int,
             .drop("_seen"))
 
 
-def drop_late_by_delay(df: DataFrame, order: str, t: str, delay: int,
+def drop_late_by_delay(df: DataFrame, order: str | Sequence[str], t: str, delay: int,
                        range_width: int = 1 << 16) -> DataFrame:
     """Drop rows more than ``delay`` behind the greatest earlier-arriving time."""
     d = with_arrival_max(df, order, t, range_width, name="_seen")
     return d.filter(F.col("_seen").isNull() | (F.col(t) >= F.col("_seen") - delay)).drop("_seen")
 
 
-def punctuated_late_rows(df: DataFrame, order: str, t_ms: str, marker: Column,
+def punctuated_late_rows(df: DataFrame, order: str | Sequence[str], t_ms: str, marker: Column,
                          bound_ms: int, size_ms: int, range_width: int = 1 << 16) -> DataFrame:
     """Lateness under a watermark that only marker rows advance.
 
