@@ -262,3 +262,18 @@ def device_rise_warnings_stream(spark: SparkSession, folder: str) -> DataFrame:
         "Append", "None")
     run(_sink(res, f"{root}/out", f"{root}/state"))
     return spark.read.parquet(f"{root}/out")
+
+
+def keyed_process_custom(spark: SparkSession, folder: str) -> DataFrame:
+    """A custom per-user handler on the keyed-process runner: a success after
+    three or more failures, none more than 10 minutes after the previous one,
+    raises a compromise alert (value and list state, an event-time timer,
+    1-hour watermark delay)."""
+    from sluice.streaming.handlers import FailStreakThenSuccess
+    cols = ["user_id", "login_seq", "event_type", "event_time"]
+    h = FailStreakThenSuccess("event_time", "login_seq", lambda r: r["event_type"] == login_jobs.FAIL,
+                              lambda r: r["event_type"] == "success", 3, login_jobs.PAIR_WITHIN_SECONDS)
+    return keyed_stream(spark, folder, "login_events", "login-compromise", "user_id", "event_time",
+                        "login_seq", cols, 1000, HOUR_MS, h,
+                        "user_id long, success_seq long, success_time long, fails long, "
+                        "first_fail_time long", LONG_SENTINEL)

@@ -86,3 +86,34 @@ class ConsecutivePair(EventHandler):
         if last and last[2] and ok and row[self.t] - last[1] < self.within:
             emit((key, last[0], row[self.seq], last[1], row[self.t], self.msg))
         st["last"] = [row[self.seq], row[self.t], ok]
+
+
+class FailStreakThenSuccess(EventHandler):
+    """Emit when a success follows ``min_fails`` or more failures of a key that
+    are each less than ``expiry`` after the previous one; a timer at the
+    last failure plus ``expiry`` forgets the streak.
+
+    Output: ``(key, success_seq, success_time, fails, first_fail_time)``.
+    """
+
+    def __init__(self, t: str, seq: str, is_fail, is_success, min_fails: int, expiry: int):
+        self.t, self.seq = t, seq
+        self.is_fail, self.is_success = is_fail, is_success
+        self.min_fails, self.expiry = min_fails, expiry
+
+    def on_row(self, key, st, row, emit):
+        if self.is_fail(row):
+            st.setdefault("fails", []).append(row[self.t])
+            st["expires"] = row[self.t] + self.expiry
+        elif self.is_success(row):
+            fails = st.pop("fails", [])
+            st.pop("expires", None)
+            if len(fails) >= self.min_fails:
+                emit((key, row[self.seq], row[self.t], len(fails), fails[0]))
+
+    def timers(self, st):
+        return [st["expires"]] if "expires" in st else []
+
+    def on_timer(self, key, st, deadline, emit):
+        st.pop("fails", None)
+        st.pop("expires", None)
