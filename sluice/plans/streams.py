@@ -47,9 +47,10 @@ def keyed_stream(spark: SparkSession, folder: str, table: str, name: str, key: s
     """Run an event handler per key over a table read as a stream.
 
     Stage one drops late rows; stage two replays each key's kept rows in
-    ``(t, seq)`` order through ``handler``. Stage two is started three times
-    from its checkpoint: for the data, and for two control rows that move the
-    watermark past every pending timer. ``keep`` filters rows after the
+    ``(t, seq)`` order through ``handler``. Stage two is started twice from
+    its checkpoint: for the data, and for a control row that moves the
+    watermark past every pending timer (Spark then runs the batch that fires
+    them before the run ends). ``keep`` filters rows after the
     lateness rule (rows it removes still count for lateness).
     """
     _use_rocksdb(spark)
@@ -73,9 +74,8 @@ def keyed_stream(spark: SparkSession, folder: str, table: str, name: str, key: s
         return _sink(res, out, f"{root}/state")()
 
     run(stage_two)
-    for tag in ("a", "b"):
-        flush(spark, staging, staged_schema, key, sentinel, t, FLUSH_TIME_MS // unit_ms, tag)
-        run(stage_two)
+    flush(spark, staging, staged_schema, key, sentinel, t, FLUSH_TIME_MS // unit_ms, "end")
+    run(stage_two)
     return spark.read.schema(out_struct).parquet(out)
 
 
@@ -128,7 +128,7 @@ def windowed_stream(spark: SparkSession, name: str, src: DataFrame, order, t_ms:
     (a row is late when the watermark has reached its window end less 1 ms).
 
     Stage two's own watermark trails by ``delay + size`` so it never drops a
-    kept row; windows are emitted when the control rows pass them.
+    kept row; windows are emitted when the control row passes them.
     """
     root = scratch_path(spark, name)
     staging, out = f"{root}/staged", f"{root}/out"
@@ -151,9 +151,8 @@ def windowed_stream(spark: SparkSession, name: str, src: DataFrame, order, t_ms:
         return _sink(res, out, f"{root}/state")()
 
     run(stage_two)
-    for tag in ("a", "b"):
-        _flush_window(spark, staging, staged_schema, key, sentinel, tag)
-        run(stage_two)
+    _flush_window(spark, staging, staged_schema, key, sentinel, "end")
+    run(stage_two)
     return spark.read.parquet(out).filter(F.col(key) != F.lit(sentinel))
 
 

@@ -5,7 +5,7 @@ files keep arriving in), applies the lateness rule in a first query, and runs
 its stateful logic in a second query over the kept rows. Both keep
 checkpoints under the session's checkpoint folder, so a stopped or failed run
 resumes where it stopped. Bounded input has no final watermark, so
-``flush`` appends control rows on a sentinel key that move the watermark past
+``flush`` appends a control row on a sentinel key that moves the watermark past
 every pending window and timer; the stateful stages ignore that key.
 """
 
