@@ -150,23 +150,30 @@ def with_halo(df: DataFrame, t: str, width: int, lookback: int = 0,
 
 
 def with_arrival_max(df: DataFrame, order: str | Sequence[str], value: str, width: int,
-                     name: str = "arrival_max") -> DataFrame:
+                     name: str = "arrival_max", fanout: int = 1024) -> DataFrame:
     """Add the greatest ``value`` among rows earlier in ``order`` (global, not
     per key), or null for the first row.
 
     ``order`` is one column or several (the first numeric). Rows are cut into
-    ranges of ``width`` on the first order column; a running maximum runs
-    inside each range, and a prefix maximum over the per-range summary (one
-    row per range) supplies what came before.
+    ranges of ``width`` on the first order column and a running maximum runs
+    inside each range. What came before a range is a prefix maximum over the
+    per-range summary, itself computed in two levels: within groups of
+    ``fanout`` ranges, and over one row per group. So no task scans more than
+    ``fanout`` summary rows, plus one row per ``width * fanout`` arrivals.
     """
     order = _keys(order)
-    rb = "_range"
+    rb, sb = "_range", "_super"
     df = df.withColumn(rb, F.floor(F.col(order[0]) / F.lit(width)).cast("bigint"))
     w = Window.partitionBy(rb).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     df = df.withColumn("_inr", F.max(value).over(w))
-    summary = df.groupBy(rb).agg(F.max(value).alias("_m"))
-    # One row per range: the prefix scan over ranges is small by construction.
-    ws = Window.orderBy(rb).rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(rb, F.max("_m").over(ws).alias("_before"))
+    summary = (df.groupBy(rb).agg(F.max(value).alias("_m"))
+               .withColumn(sb, F.floor(F.col(rb) / F.lit(fanout)).cast("bigint")))
+    within = summary.select(rb, sb, F.max("_m").over(
+        Window.partitionBy(sb).orderBy(rb).rowsBetween(Window.unboundedPreceding, -1)).alias("_w"))
+    groups = summary.groupBy(sb).agg(F.max("_m").alias("_g"))
+    before_groups = groups.select(sb, F.max("_g").over(
+        Window.orderBy(sb).rowsBetween(Window.unboundedPreceding, -1)).alias("_p"))
+    carry = within.join(before_groups, [sb], "left").select(
+        rb, F.greatest(F.col("_w"), F.col("_p")).alias("_before"))
     df = df.join(carry, [rb], "left")
     return df.withColumn(name, F.greatest(F.col("_inr"), F.col("_before"))).drop(rb, "_inr", "_before")

@@ -212,3 +212,23 @@ def ad_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Ad events and distinct devices per ad id and hour end."""
     return ad_events(log(spark, folder)).groupBy("ad_id", "hour_end").agg(
         F.count(F.lit(1)).alias("events"), F.count_distinct("dev_id").alias("devices"))
+
+
+def topic_consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Consumer lag per group and partition: records between the committed
+    offset and the end of the log.
+
+    The log end is the greatest distinct offset + 1 per partition (a small
+    aggregate, one row per partition); a group that never committed starts
+    at the end, so its lag is 0.
+    """
+    ends = log(spark, folder).groupBy("topic", "partition").agg(
+        (F.max("offset") + 1).alias("log_end_offset"))
+    offsets = read_table(spark, folder, "group_offsets")
+    j = offsets.join(ends, ["topic", "partition"], "left")
+    end = F.coalesce(F.col("log_end_offset"), F.lit(0).cast("bigint"))
+    return j.select("group_id", "topic", "partition", "committed_offset",
+                    end.alias("log_end_offset"),
+                    F.when(F.col("committed_offset").isNull(), F.lit(0).cast("bigint"))
+                    .otherwise(F.greatest(end - F.col("committed_offset"), F.lit(0).cast("bigint")))
+                    .alias("lag"))

@@ -91,3 +91,12 @@ def test_count_window_drops_incomplete_batch(spark):
     df = spark.createDataFrame([("p", i, f"r{i}") for i in range(5)], "k string, o long, v string")
     out = count_window(df, "k", "o", 2, 2, ["o", "v"]).orderBy("batch_no").collect()
     assert [(r.batch_no, r.o, r.v) for r in out] == [(0, [0, 1], ["r0", "r1"]), (1, [2, 3], ["r2", "r3"])]
+
+
+@PROPS
+@given(st.lists(st.integers(-50, 50), max_size=30), st.sampled_from([1, 2, 3]), st.sampled_from([2, 3]))
+def test_arrival_max_two_levels(spark, values, width, fanout):
+    from sluice.operators.ordered import with_arrival_max
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "o long, v long")
+    got = {r.o: r.m for r in with_arrival_max(df, "o", "v", width, "m", fanout=fanout).collect()}
+    assert got == {i: (max(values[:i]) if i else None) for i in range(len(values))}
