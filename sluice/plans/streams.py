@@ -245,22 +245,30 @@ def word_count_changelog_stream(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{root}/out").select("is_add", "word", "count")
 
 
-def device_rise_warnings_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Six-rise warnings as device files arrive, from the last five hits per device."""
-    _use_rocksdb(spark)
-    root = scratch_path(spark, "device-warnings")
+def _device_warning_stream(spark: SparkSession, folder: str) -> DataFrame:
     lines = table_stream(spark, folder, "device_lines")
     p = device_jobs.parsed(lines).filter(F.col("valid"))
     hits = p.filter(F.col("temp_now") > F.col("temp_before")).select(
         "device_id", "path", "line_no", F.col("temp_now_text").alias("temp_now"),
         F.col("_epoch").alias("epoch_s"))
-    res = hits.groupBy("device_id").transformWithStateInPandas(
+    return hits.groupBy("device_id").transformWithStateInPandas(
         RepeatTail(device_jobs.RISES_PER_MATCH, hits.schema, ["epoch_s", "path", "line_no"],
                    ["device_id", "path", "line_no", "temp_now"], device_jobs.WARNING),
         "device_id string, path string, line_no long, temp_now string, warning_msg string",
         "Append", "None")
+
+
+def device_rise_warnings_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Six-rise warnings as device files arrive, from the last five hits per
+    device; warnings are written as text part files with a checkpoint."""
+    _use_rocksdb(spark)
+    root = scratch_path(spark, "device-warnings")
+    res = _device_warning_stream(spark, folder)
     run(_sink(res, f"{root}/out", f"{root}/state"))
-    return spark.read.parquet(f"{root}/out")
+    out = spark.read.parquet(f"{root}/out")
+    out.select(F.concat_ws(",", "device_id", "temp_now", "warning_msg").alias("line")) \
+        .write.text(f"{root}/text")
+    return out
 
 
 def keyed_process_custom(spark: SparkSession, folder: str) -> DataFrame:
@@ -276,3 +284,58 @@ def keyed_process_custom(spark: SparkSession, folder: str) -> DataFrame:
                         "login_seq", cols, 1000, HOUR_MS, h,
                         "user_id long, success_seq long, success_time long, fails long, "
                         "first_fail_time long", LONG_SENTINEL)
+
+
+def _topic_log_stream(spark: SparkSession, folder: str, topic: str | None = None) -> DataFrame:
+    s = table_stream(spark, folder, "topic_records")
+    if topic is not None:
+        s = s.filter(F.col("topic") == F.lit(topic))
+    # A replayed fetch repeats a record verbatim; the watermark bounds the dedup state.
+    return s.withWatermark("ts", "1 hour").dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
+
+
+def _run_twice(df: DataFrame, out: str, checkpoint: str) -> None:
+    """Run a stream into a Parquet-backed sink, then restart it from its
+    checkpoint; the restart resumes where the first run stopped."""
+    run(_sink(df, out, checkpoint))
+    run(_sink(df, out, checkpoint))
+
+
+def topic_suffix_relay_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Relay records republished with the suffix to a file-backed output topic,
+    with checkpointed source progress; returns the published messages."""
+    from sluice.plans.topics import RELAY_SUFFIX
+    root = scratch_path(spark, "relay")
+    s = _topic_log_stream(spark, folder, "relay").filter(F.col("value").isNotNull())
+    msgs = s.select(F.lit("relay_out").alias("topic"), "partition", "offset",
+                    F.concat(F.col("value"), F.lit(RELAY_SUFFIX)).alias("value"))
+    _run_twice(msgs, f"{root}/topic", f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/topic").select("partition", "offset", "value")
+
+
+def topic_resume_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Each consumer group's remaining records, read as a stream from its
+    committed offsets (a stream-static join on topic and partition); the
+    query keeps its own progress in its checkpoint after the first start."""
+    from sluice.sources.tables import read_table
+    root = scratch_path(spark, "resume")
+    committed = read_table(spark, folder, "group_offsets").filter(F.col("committed_offset").isNotNull()) \
+        .select("group_id", "topic", "partition", "committed_offset")
+    s = _topic_log_stream(spark, folder)
+    out = (s.join(committed, ["topic", "partition"]).filter(F.col("offset") >= F.col("committed_offset"))
+           .select("group_id", "topic", "partition", "offset", "value"))
+    _run_twice(out, f"{root}/out", f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/out")
+
+
+def device_warnings_topic_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Six-rise warnings published as messages keyed by device id to a
+    file-backed topic, from the streaming pattern state; progress is checkpointed."""
+    _use_rocksdb(spark)
+    root = scratch_path(spark, "device-topic")
+    res = _device_warning_stream(spark, folder)
+    msgs = res.select(F.lit("device_warnings").alias("topic"), "path", "line_no",
+                      F.col("device_id").alias("msg_key"),
+                      F.concat_ws(",", "device_id", "temp_now", "warning_msg").alias("value"))
+    _run_twice(msgs, f"{root}/topic", f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/topic").select("path", "line_no", "msg_key", "value")
