@@ -18,6 +18,7 @@ from sluice.operators.routing import drop_blank, drop_empty
 from sluice.sources.tables import read_table
 from sluice.sources.topics import distinct_records, resume_from_committed, topic_records, topic_rows
 
+# The constant suffix the relay appends to every record.
 RELAY_SUFFIX = ",flinkx"
 PRICE_FIELDS = [("id", "bigint"), ("num", "string"), ("price", "int")]
 SCORE_FIELDS = [("id", "integer", False), ("name", "string", True),
