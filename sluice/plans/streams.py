@@ -339,3 +339,35 @@ def device_warnings_topic_stream(spark: SparkSession, folder: str) -> DataFrame:
                       F.concat_ws(",", "device_id", "temp_now", "warning_msg").alias("value"))
     _run_twice(msgs, f"{root}/topic", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/topic").select("path", "line_no", "msg_key", "value")
+
+
+def sensor_activity_sessions_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Activity sessions per sensor (silences over 10 minutes close one) from
+    Spark's session windows in append mode, after a 1-hour lateness rule.
+
+    Stage two's watermark trails by the delay plus the gap, so a kept row can
+    never belong to a session that was already emitted.
+    """
+    gap_ms, delay_ms = sensor_jobs.SESSION_GAP_SECONDS * 1000, HOUR_MS
+    root = scratch_path(spark, "sensor-sessions")
+    staging, out = f"{root}/staged", f"{root}/out"
+    src = _readings_stream(spark, folder)
+    run(drop_late(src, "reading_seq", lambda b: F.col("reading_time") * 1000, delay_ms, staging, f"{root}/late"))
+    staged_schema = StructType(src.schema.fields + [StructType.fromDDL("_t_ms long").fields[0]])
+
+    def stage_two():
+        s = (staged_stream(spark, staging, staged_schema)
+             .withColumn("_et", F.timestamp_millis("_t_ms"))
+             .withWatermark("_et", f"{delay_ms + gap_ms + 1} milliseconds"))
+        res = (s.groupBy("sensor_id", F.session_window("_et", f"{gap_ms} milliseconds").alias("_s"))
+               .agg(F.count(F.lit(1)).alias("readings"), F.min("temperature").alias("min_temperature"),
+                    F.max("temperature").alias("max_temperature"))
+               .select("sensor_id", F.col("_s.start").alias("session_start"),
+                       F.col("_s.end").alias("session_end"), "readings", "min_temperature",
+                       "max_temperature"))
+        return _sink(res, out, f"{root}/state")()
+
+    run(stage_two)
+    _flush_window(spark, staging, staged_schema, "sensor_id", STRING_SENTINEL, "end")
+    run(stage_two)
+    return spark.read.parquet(out).filter(F.col("sensor_id") != F.lit(STRING_SENTINEL))
