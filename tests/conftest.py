@@ -5,12 +5,6 @@ import pytest
 
 from sluice.session import build_session
 
-ROOT = Path(__file__).resolve().parents[1]
-# Python workers (UDFs, stateful processors) import the package too; the
-# variable is read when the session's JVM starts, after this module loads.
-os.environ["PYTHONPATH"] = os.pathsep.join(
-    p for p in (str(ROOT), os.environ.get("PYTHONPATH", "")) if p)
-
 
 def data_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
