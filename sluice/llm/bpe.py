@@ -13,6 +13,7 @@ import base64
 import heapq
 import re
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import duckdb
 import numpy as np
@@ -28,7 +29,7 @@ PATTERN = (f"'s|'t|'re|'ve|'m|'ll|'d| ?\\p{{L}}+| ?\\p{{N}}+| ?[^{SPACE}\\p{{L}}
            f"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 # No match of the pattern goes on from a character into white space, so texts can be cut there.
 CHUNK = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-CACHED_CHUNKS = 600_000
+CACHED_CHUNKS = 300_000
 # Words of more bytes take as many steps as they have merges, so they are contracted on a heap.
 LONG_WORD = 256
 
@@ -69,7 +70,8 @@ class Coder:
         self.known: dict[str, bytes] = {}
         self.pattern = regex.compile(PATTERN)
         self.single = np.array([ranks[bytes([i])] for i in range(256)], np.int32)
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
+        self._merges()
 
     def _merges(self) -> None:
         pairs = [(a << 32 | b, rank) for token, rank in self.ranks.items() for i in range(1, len(token))
@@ -82,12 +84,9 @@ class Coder:
 
     def _words(self, words: list[bytes]) -> list[bytes]:
         """The packed ids of each non-empty word."""
-        if not self.known:
-            self.db.execute("drop table if exists merges")
-            self._merges()
         out: list[bytes] = [b""] * len(words)
-        for a in range(0, len(words), 50_000):
-            part = words[a:a + 50_000]
+        for a in range(0, len(words), 20_000):
+            part = words[a:a + 20_000]
             short = [i for i, w in enumerate(part) if len(w) <= LONG_WORD]
             for i, w in enumerate(part):
                 if len(w) > LONG_WORD:
@@ -133,15 +132,15 @@ class Coder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         cut = [CHUNK.findall(t) for t in texts]
-        new = list({c for chunks in cut for c in chunks if c not in self.known})
-        if len(self.known) + len(new) > CACHED_CHUNKS and self.known:
-            self.known = {}
-            new = list({c for chunks in cut for c in chunks})
+        if len(self.known) > CACHED_CHUNKS:
+            # Frequent chunks come early, so the older half is the more useful one.
+            self.known = dict(islice(self.known.items(), CACHED_CHUNKS // 2))
+        new = list(set().union(*cut).difference(self.known))
         parts = [self.pattern.findall(c) for c in new]
         words = list({w for p in parts for w in p})
         ids = dict(zip(words, self._words([w.encode() for w in words])))
         self.known.update((c, b"".join([ids[w] for w in p])) for c, p in zip(new, parts))
-        return [b"".join([self.known[c] for c in chunks]) for chunks in cut]
+        return [b"".join(map(self.known.__getitem__, chunks)) for chunks in cut]
 
     def decode(self, packed: list[bytes]) -> pa.Array:
         """The bytes that each list of packed ids stands for."""
@@ -196,14 +195,14 @@ def codec(spark: SparkSession, ranks: bytes):
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             texts = [t or "" for t in batch.to_pylist()]
-            yield pa.array([x for s in _slices([len(t) for t in texts], 4 << 20) for x in coder().encode(texts[s])],
+            yield pa.array([x for s in _slices([len(t) for t in texts], 2 << 20) for x in coder().encode(texts[s])],
                            pa.binary())
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             packed = [p or b"" for p in batch.to_pylist()]
-            parts = [coder().decode(packed[s]) for s in _slices([len(p) for p in packed], 8 << 20)]
+            parts = [coder().decode(packed[s]) for s in _slices([len(p) for p in packed], 4 << 20)]
             yield pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
 
     def encoded(text: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.session import scratch_path
@@ -19,6 +19,27 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Scratch:
+    """Tables of one operator in a folder of their own, removed when its result is written."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.name, self.path, self.tables = spark, name, scratch_path(spark, name), 0
+
+    def table(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` and read it again, as materialize does."""
+        self.tables += 1
+        path = f"{self.path}/{self.tables}"
+        df.write.option("compression", "zstd").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def result(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` outside the folder, then remove the folder."""
+        out = materialize(df, self.name)
+        jvm = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        jvm.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(jvm, True)
+        return out
+
+
 def components(links: DataFrame) -> DataFrame:
     """(id, component): the smallest id reachable from each id over ``links`` (a, b).
 
@@ -28,25 +49,25 @@ def components(links: DataFrame) -> DataFrame:
     self-links and repeated links do no harm.
     """
     edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u <> v").distinct()
-    edges = materialize(edges, "links")
+    scratch = Scratch(links.sparkSession, "components")
+    edges = scratch.table(edges)
     before = None
     while True:
         # Large star: every larger neighbour of a node points to the node's smallest neighbour.
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
         large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        # The smallest node of a neighbourhood loses no edge: its neighbours point to it.
         large = large.distinct()
         # Small star: every smaller neighbour, and the node itself, points to the smallest.
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         joined = large.join(least, "u")
         small = (joined.where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
                  .unionByName(least.select("u", F.col("m").alias("v"))).distinct())
-        edges = materialize(small, "links")
+        edges = scratch.table(small)
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == before:
             break
         before = now
     nodes = edges.groupBy("u").agg(F.min("v").alias("component")).withColumnRenamed("u", "id")
     roots = edges.select(F.col("v").alias("id")).distinct().withColumn("component", F.col("id"))
-    return nodes.unionByName(roots)
+    return scratch.result(nodes.unionByName(roots))

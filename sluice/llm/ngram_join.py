@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.llm.common import components, materialize
+from sluice.llm.common import Scratch, components
 from sluice.llm.words import mix, shingles, words
 
 BUCKETS = 1 << 18
@@ -113,10 +113,11 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     one leader only; a second pass compares what is still in different components.
     """
     spark = docs.sparkSession
+    scratch = Scratch(spark, "near-copies")
     threshold = percent / 100
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     counts = spark.sparkContext.broadcast(gram_frequencies(docs, size))
-    profile = materialize(docs.mapInArrow(_profiles(size, threshold, counts), PROFILE), "profiles")
+    profile = scratch.table(docs.mapInArrow(_profiles(size, threshold, counts), PROFILE))
 
     whole_set = ["size", "set_1", "set_2"]
     distinct = profile.where("size > 0").groupBy(whole_set).agg(
@@ -124,11 +125,12 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     members = distinct.select("id", "size", "prefix", F.xxhash64("size", "prefix").alias("group"))
     groups = members.groupBy("group").agg(F.first("size").alias("size"), F.first("prefix").alias("prefix"),
                                           F.min("id").alias("leader"), F.count("*").alias("held"))
-    postings = groups.select("group", "size", "leader", F.posexplode("prefix").alias("at", "gram"))
+    postings = groups.select("group", F.posexplode("prefix").alias("at", "gram"))
+    repeated = scratch.table(postings.groupBy("gram").agg(F.count("*").alias("held")).where("held > 1").select("gram"))
+    shared = scratch.table(postings.join(repeated, "gram", "left_semi"))
+    shared = scratch.table(shared.join(groups.select("group", "size", "leader"), "group"))
     # Deep positions can only meet shallow ones: what precedes them is not shared.
-    heads = postings.groupBy("gram").agg(F.count("*").alias("held"),
-                                         F.min(F.struct("at", "leader", "size", "group")).alias("head"))
-    shared = materialize(postings.join(heads.where("held > 1").select("gram", "head"), "gram"), "shared-grams")
+    heads = shared.groupBy("gram").agg(F.min(F.struct("at", "leader", "size", "group")).alias("head"))
     crowded = groups.where("held > 1").select("group", "leader")
     member_of = members.select("group", "id", "size")
 
@@ -137,7 +139,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         need = F.ceil((s1 + s2) * (threshold / (1 + threshold)) - 1e-6)
         return F.least(s1 - a1, s2 - a2) + (SHARED - 1) >= need
 
-    near_head = shared.where(F.col("group") != F.col("head.group")).where(
+    near_head = shared.join(heads, "gram").where(F.col("group") != F.col("head.group")).where(
         reachable(F.col("size"), F.col("at"), F.col("head.size"), F.col("head.at")))
     to_leader = (near_head.groupBy("group", F.col("head.leader").alias("a")).agg(F.count("*").alias("n"))
                  .where(F.col("n") >= SHARED).select("group", "a")
@@ -146,10 +148,9 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     busy = shared.select("group").unionByName(crowded.select("group")).distinct()
     needed = member_of.join(busy, "group", "left_semi").select("id")
-    sets = materialize(docs.join(needed, "id", "left_semi").mapInArrow(_sets(size), "id long, grams array<long>"),
-                       "gram-sets")
-    first = materialize(_verified(star, sets, percent), "first-links")
-    found = materialize(components(first), "components")
+    sets = scratch.table(docs.join(needed, "id", "left_semi").mapInArrow(_sets(size), "id long, grams array<long>"))
+    first = scratch.table(_verified(star, sets, percent))
+    found = components(first)
 
     # What remains: documents that share n-grams and are in different components.
     of = found.withColumnRenamed("id", "member")
@@ -158,7 +159,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                                       F.max(F.coalesce("component", "id")).alias("high")))
     entries = shared.select("gram", "group", "size", "at").join(labelled, "group")
     mixed = entries.groupBy("gram").agg(F.min("low").alias("least"), F.max("high").alias("most")).where("least <> most")
-    entries = materialize(entries.join(mixed.select("gram"), "gram", "left_semi"), "mixed-grams")
+    entries = scratch.table(entries.join(mixed.select("gram"), "gram", "left_semi"))
     x, y = entries.alias("x"), entries.alias("y")
     apart = ((F.col("x.low") != F.col("y.low")) | (F.col("x.high") != F.col("y.high"))
              | (F.col("x.low") != F.col("x.high")))
@@ -178,6 +179,6 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     label = components(first.unionByName(second)).withColumnRenamed("id", "leader")
     leaders = distinct.select(*whole_set, F.col("id").alias("leader")).join(label, "leader", "left").select(
         *whole_set, F.coalesce("component", "leader").alias("component"))
-    return (profile.select("id", *whole_set).join(leaders, whole_set, "left")
-            .select(F.col("id").alias(id_col), F.col("size").cast("long").alias("n_shingles"),
-                    F.coalesce("component", "id").alias("component_id")))
+    return scratch.result(profile.select("id", *whole_set).join(leaders, whole_set, "left").select(
+        F.col("id").alias(id_col), F.col("size").cast("long").alias("n_shingles"),
+        F.coalesce("component", "id").alias("component_id")))

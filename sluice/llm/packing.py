@@ -8,7 +8,9 @@ fill one sequence after another, and only the last one needs padding.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +18,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sluice.llm.common import materialize
+from sluice.llm.common import Scratch
 
 DIMENSIONS, BITS, HASHED = 4, 15, 1024
-CACHED_WORDS = 800_000
+CACHED_WORDS = 300_000
 
 
 def hilbert_key(points: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -50,10 +52,16 @@ def hilbert_key(points: np.ndarray, bits: int = BITS) -> np.ndarray:
     return key
 
 
+# A single mark after a letter is a piece of its own, so "word," is "word" and ",".
+MARKS = frozenset(".,;:!?")
+
+
 class WordEncoder:
     """Encodes texts word by word, keeping the ids of words already met."""
 
     def __init__(self, model: str):
+        # Spark runs a task per core already.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(model)
         self.known: dict[str, bytes] = {}
 
@@ -63,13 +71,25 @@ class WordEncoder:
         for a in range(0, len(texts), 200):
             cut = [t.split(" ") for t in texts[a:a + 200]]
             if len(self.known) > CACHED_WORDS:
-                self.known = {}
-            new = list({w for ws in cut for w in ws if w not in self.known})
-            coded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, coded))
-            out += [b"".join([self.known[w] for w in ws]) + end for ws in cut]
+                # Frequent words come early, so the older half is the more useful one.
+                self.known = dict(islice(self.known.items(), CACHED_WORDS // 2))
+            self._learn(list(set().union(*cut).difference(self.known)))
+            out += [b"".join(map(self.known.__getitem__, ws)) + end for ws in cut]
         return out
 
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words together, a thousand to a text, and cut the ids where words begin."""
+        stems = {w: w[:-1] for w in words if w[-1:] in MARKS and w[-2:-1].isalpha()}
+        new = list({*words, *stems.values(), *MARKS}.difference(stems, self.known))
+        parts = [new[a:a + 1000] for a in range(0, len(new), 1000)]
+        for part, coded in zip(parts, self.tokenizer.encode_batch([" ".join(p) for p in parts], add_special_tokens=False)):
+            begins = np.cumsum([0] + [len(w) + 1 for w in part])
+            starts = np.fromiter((s for s, _ in coded.offsets), np.int64, len(coded.offsets))
+            at = (np.searchsorted(starts, begins) * 4).tolist()
+            packed = np.array(coded.ids, "<u4").tobytes()
+            self.known.update((w, packed[s:e]) for w, s, e in zip(part, at, at[1:]))
+        self.known.update((w, self.known[stem] + self.known[w[-1]]) for w, stem in stems.items())
+
 
 _ENCODERS: dict[int, WordEncoder] = {}
 
@@ -119,10 +139,11 @@ def pack(docs: DataFrame, model: str, end_id: int = 2, length: int = 4096, id_co
     table gives no pieces.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    tokens = materialize(tokenized(docs, model, end_id), "tokens").withColumn("n", F.length("ids") / F.lit(4))
+    scratch = Scratch(docs.sparkSession, "packed")
+    tokens = scratch.table(tokenized(docs, model, end_id)).withColumn("n", F.length("ids") / F.lit(4))
     tokens = tokens.withColumn("n", F.col("n").cast("long"))
-    ordered = materialize(tokens.select("doc_id", "place", "n").repartitionByRange("place", "doc_id")
-                          .withColumn("part", F.spark_partition_id()), "curve-order")
+    ordered = scratch.table(tokens.select("doc_id", "place", "n").repartitionByRange("place", "doc_id")
+                          .withColumn("part", F.spark_partition_id()))
     # One row per partition, so this window without keys stays small.
     parts = ordered.groupBy("part").agg(F.sum("n").alias("held")).select(
         "part", (F.sum("held").over(Window.orderBy("part")) - F.col("held")).alias("base"))
@@ -136,5 +157,5 @@ def pack(docs: DataFrame, model: str, end_id: int = 2, length: int = 4096, id_co
             'ids_crc32', crc32(substring(ids, cast(4 * greatest(s * {length} - first, 0L) + 1 as int),
                 cast(4 * (least((s + 1) * {length}, first + n) - greatest(s * {length}, first)) as int))),
             'doc_tokens', n, 'sequence_id', s, 'offset', greatest(first - s * {length}, 0L)))""")
-    return (tokens.join(placed, "doc_id").select(F.col("doc_id").alias(id_col), cut.alias("pieces"))
-            .select(id_col, F.inline("pieces")))
+    return scratch.result(tokens.join(placed, "doc_id").select(F.col("doc_id").alias(id_col), cut.alias("pieces"))
+                          .select(id_col, F.inline("pieces")))

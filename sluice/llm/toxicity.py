@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 from sluice.llm.words import Words, mix, words
 
 # Labelled documents to fit on, chosen by a hash of their ids.
-LABELLED = 12_000
+LABELLED = 10_000
 BEGINNINGS = (4, 5, 6)
 SPACE_BITS = 20
-FOLDS, STEPS, PENALTY = 4, 150, 2e-4
-# Features must be in so many documents, and stand out by so many standard errors in some category.
-LEAST_DOCUMENTS, STANDS_OUT, FEATURES = 4, 4.0, 2_000
+FOLDS, STEPS, PENALTY = 4, 200, 1e-4
+# A feature must be in so many documents and stand out by so many standard errors; each category has so many at most.
+LEAST_DOCUMENTS, STANDS_OUT, FEATURES = 4, 4.0, 3_000
 
 
 def _hashed(found: Words) -> np.ndarray:
@@ -83,19 +83,21 @@ class Linear:
 def _kept_features(row: np.ndarray, feature: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """Features that are clearly more or less frequent among the documents of some category."""
     held = np.bincount(feature, minlength=1 << SPACE_BITS).astype(float)
-    score = np.zeros_like(held)
+    kept = []
     for y in labels.T:
-        hits, rate = np.bincount(feature, np.nan_to_num(y)[row], 1 << SPACE_BITS), np.nanmean(y)
-        score = np.maximum(score, np.abs(hits - held * rate) / np.sqrt(held * rate * (1 - rate) + 1e-9))
-    score[held < LEAST_DOCUMENTS] = 0
-    return np.sort(np.argsort(-score)[:FEATURES][np.sort(-score)[:FEATURES] <= -STANDS_OUT])
+        rate, hits = np.nanmean(y), np.bincount(feature[y[row] == 1], minlength=1 << SPACE_BITS)
+        score = np.abs(hits - held * rate) / np.sqrt(held * rate * (1 - rate) + 1e-9)
+        score[held < LEAST_DOCUMENTS] = 0
+        best = np.argsort(-score)[:FEATURES]
+        kept.append(best[score[best] >= STANDS_OUT])
+    return np.unique(np.concatenate(kept))
 
 
 def fit_chain(sample: pa.Table, categories: int) -> dict:
     """The models of a chain from rows of labels (null: unknown), fold and features."""
     lists = sample["features"].combine_chunks()
     lists = lists if isinstance(lists, pa.Array) else pa.concat_arrays(lists.chunks or [pa.array([], lists.type)])
-    row = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
+    row = np.repeat(np.arange(len(lists), dtype=np.int32), np.diff(lists.offsets.to_numpy()))
     feature = lists.flatten().to_numpy()
     labels = np.array([[np.nan if x is None else x for x in r] for r in sample["labels"].to_pylist()], float)
     labels = labels.reshape(len(lists), categories)
