@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INT = r"^-?[0-9]+$"
-_DEC = r"^-?[0-9]+(\.[0-9]+)?$"
+_INT = r"^-?[0-9]+\z"
+_DEC = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def strict_integer(c: Column, type_: str = "bigint") -> Column:

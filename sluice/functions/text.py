@@ -44,7 +44,7 @@ def java_split(c: Column | str, sep: str = ",") -> Column:
     """
     c = _col(c)
     q = re.escape(sep)
-    stripped = F.regexp_replace(c, f"(?:{q})+$", "")
+    stripped = F.regexp_replace(c, f"(?:{q})+\\z", "")
     return (F.when(c.isNull(), F.lit(None))
             .when(F.length(c) == 0, F.array(F.lit("")))
             .when(F.length(stripped) == 0, F.array().cast("array<string>"))

@@ -74,7 +74,8 @@ def window_apply(df: DataFrame, keys: Sequence[str], fn: Callable[[pd.DataFrame]
             if not len(pdf):
                 continue
             tail = pdf.iloc[-1]
-            in_last = (pdf[keys] == tail[keys]).all(axis=1)
+            same = (pdf[keys] == tail[keys]) | (pdf[keys].isna() & tail[keys].isna())
+            in_last = same.all(axis=1)
             ready, carry = pdf[~in_last], pdf[in_last]
             if len(ready):
                 yield fn(ready)

@@ -19,6 +19,7 @@ from sluice.plans import devices as device_jobs
 from sluice.plans import logins as login_jobs
 from sluice.plans import sensors as sensor_jobs
 from sluice.session import scratch_path
+from sluice.streaming.dedup import first_per_offset
 from sluice.streaming.handlers import ConsecutivePair, FailureBurst, SustainedRise, ValueJump
 from sluice.streaming.keyed import CounterChangelog, OrderedReplay
 from sluice.streaming.patterns import RepeatTail
@@ -190,9 +191,8 @@ def sensor_tumbling_window_stream_stats(spark: SparkSession, folder: str) -> Dat
 def _tick_stream(spark: SparkSession, folder: str, topic: str, fields) -> DataFrame:
     src = table_stream(spark, folder, "topic_records").filter(
         (F.col("topic") == topic) & F.col("value").isNotNull())
-    # A replayed fetch repeats a record verbatim; the watermark bounds the dedup state.
-    src = src.withWatermark("ts", "1 hour").dropDuplicatesWithinWatermark(["partition", "offset"])
-    src = parse_delimited(src, "value", ",", fields)
+    _use_rocksdb(spark)
+    src = parse_delimited(first_per_offset(src), "value", ",", fields)
     return src.withColumn("log_ms", F.unix_millis("ts"))
 
 
@@ -246,8 +246,7 @@ def word_count_changelog_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _device_warning_stream(spark: SparkSession, folder: str) -> DataFrame:
-    lines = table_stream(spark, folder, "device_lines")
-    p = device_jobs.parsed(lines).filter(F.col("valid"))
+    p = device_jobs.parsed(table_stream(spark, folder, "device_lines")).filter(F.col("valid"))
     hits = p.filter(F.col("temp_now") > F.col("temp_before")).select(
         "device_id", "path", "line_no", F.col("temp_now_text").alias("temp_now"),
         F.col("_epoch").alias("epoch_s"))
@@ -260,14 +259,18 @@ def _device_warning_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def device_rise_warnings_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Six-rise warnings as device files arrive, from the last five hits per
-    device; warnings are written as text part files with a checkpoint."""
+    device; warnings are written as text part files with a checkpoint, invalid
+    lines to a quarantine."""
     _use_rocksdb(spark)
     root = scratch_path(spark, "device-warnings")
-    res = _device_warning_stream(spark, folder)
-    run(_sink(res, f"{root}/out", f"{root}/state"))
+    lines = device_jobs.parsed(table_stream(spark, folder, "device_lines"))
+    run(_sink(lines.filter(~F.col("valid")).select("path", "line_no", "line"), f"{root}/quarantine", f"{root}/ck-quarantine"))
+    run(_sink(_device_warning_stream(spark, folder), f"{root}/out", f"{root}/state"))
     out = spark.read.parquet(f"{root}/out")
-    out.select(F.concat_ws(",", "device_id", "temp_now", "warning_msg").alias("line")) \
-        .write.text(f"{root}/text")
+    found = spark.readStream.schema(out.schema).parquet(f"{root}/out")
+    run(lambda: found.select(F.concat_ws(",", "device_id", "temp_now", "warning_msg").alias("line")).writeStream
+        .format("text").option("path", f"{root}/text").option("checkpointLocation", f"{root}/ck-text")
+        .trigger(availableNow=True).start())
     return out
 
 
@@ -286,12 +289,13 @@ def keyed_process_custom(spark: SparkSession, folder: str) -> DataFrame:
                         "first_fail_time long", LONG_SENTINEL)
 
 
-def _topic_log_stream(spark: SparkSession, folder: str, topic: str | None = None) -> DataFrame:
-    s = table_stream(spark, folder, "topic_records")
+def _topic_log_stream(spark: SparkSession, folder: str, topic: str | None = None,
+                      max_files: int | None = None) -> DataFrame:
+    s = table_stream(spark, folder, "topic_records", max_files)
     if topic is not None:
         s = s.filter(F.col("topic") == F.lit(topic))
-    # A replayed fetch repeats a record verbatim; the watermark bounds the dedup state.
-    return s.withWatermark("ts", "1 hour").dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
+    _use_rocksdb(spark)
+    return first_per_offset(s)
 
 
 def _run_twice(df: DataFrame, out: str, checkpoint: str) -> None:
@@ -301,19 +305,19 @@ def _run_twice(df: DataFrame, out: str, checkpoint: str) -> None:
     run(_sink(df, out, checkpoint))
 
 
-def topic_suffix_relay_stream(spark: SparkSession, folder: str) -> DataFrame:
+def topic_suffix_relay_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Relay records republished with the suffix to a file-backed output topic,
     with checkpointed source progress; returns the published messages."""
     from sluice.plans.topics import RELAY_SUFFIX
     root = scratch_path(spark, "relay")
-    s = _topic_log_stream(spark, folder, "relay").filter(F.col("value").isNotNull())
+    s = _topic_log_stream(spark, folder, "relay", max_files).filter(F.col("value").isNotNull())
     msgs = s.select(F.lit("relay_out").alias("topic"), "partition", "offset",
                     F.concat(F.col("value"), F.lit(RELAY_SUFFIX)).alias("value"))
     _run_twice(msgs, f"{root}/topic", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/topic").select("partition", "offset", "value")
 
 
-def topic_resume_stream(spark: SparkSession, folder: str) -> DataFrame:
+def topic_resume_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Each consumer group's remaining records, read as a stream from its
     committed offsets (a stream-static join on topic and partition); the
     query keeps its own progress in its checkpoint after the first start."""
@@ -321,7 +325,7 @@ def topic_resume_stream(spark: SparkSession, folder: str) -> DataFrame:
     root = scratch_path(spark, "resume")
     committed = read_table(spark, folder, "group_offsets").filter(F.col("committed_offset").isNotNull()) \
         .select("group_id", "topic", "partition", "committed_offset")
-    s = _topic_log_stream(spark, folder)
+    s = _topic_log_stream(spark, folder, max_files=max_files)
     out = (s.join(committed, ["topic", "partition"]).filter(F.col("offset") >= F.col("committed_offset"))
            .select("group_id", "topic", "partition", "offset", "value"))
     _run_twice(out, f"{root}/out", f"{root}/checkpoint")

@@ -15,6 +15,7 @@ from sluice.functions.text import java_split
 from sluice.functions.time import compact_datetime, day_key
 from sluice.operators.decode import as_table, json_envelope, parse_delimited, parse_json_strict
 from sluice.operators.routing import drop_blank, drop_empty
+from sluice.session import scratch_path
 from sluice.sources.tables import read_table
 from sluice.sources.topics import distinct_records, resume_from_committed, topic_records, topic_rows
 
@@ -64,11 +65,12 @@ def students(log_df: DataFrame) -> DataFrame:
 
 
 def student_lines_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Students exposed to SQL as view ``students``; invalid records go to
-    view ``students_quarantine``."""
+    """Students exposed to SQL as view ``students``; invalid records are written
+    to a quarantine, which is view ``students_quarantine``."""
     parsed = students(log(spark, folder))
-    as_table(parsed.filter(~F.col("valid")).select("partition", "offset", "value"),
-             "students_quarantine")
+    path = scratch_path(spark, "students-quarantine")
+    parsed.filter(~F.col("valid")).select("partition", "offset", "value").write.parquet(path)
+    as_table(spark.read.parquet(path), "students_quarantine")
     as_table(parsed.filter(F.col("valid")).select("partition", "offset", "username", "age"), "students")
     return spark.sql("SELECT partition, offset, username, age FROM students")
 

@@ -34,10 +34,11 @@ def kafka_options(servers: str, topic: str, starting: str = "earliest",
 
     ``starting`` is ``earliest``, ``latest`` or a JSON offsets map (for
     example a consumer group's committed offsets, see ``committed_offsets_json``);
-    new partitions are discovered by the source itself.
+    new partitions are discovered by the source itself. Offsets that the broker
+    no longer holds fail the query; ``extra`` can allow the loss.
     """
     opts = {"kafka.bootstrap.servers": servers, "subscribe": topic,
-            "startingOffsets": starting, "failOnDataLoss": "false"}
+            "startingOffsets": starting, "failOnDataLoss": "true"}
     opts.update(extra or {})
     return opts
 

@@ -24,12 +24,16 @@ FLUSH_TIME_MS = 7_258_118_400_000  # 2200-01-01T00:00:00Z, within pandas timesta
 
 def table_stream(spark: SparkSession, folder: str, name: str,
                  max_files: int | None = None) -> DataFrame:
-    """Stream ``<folder>/<name>.parquet`` (and any later files of that name pattern)."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
-    r = (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet"))
+    """Stream ``<folder>/<name>.parquet``: a folder of part files, or one file
+    (and any later files of that name pattern)."""
+    table = f"{folder.rstrip('/')}/{name}.parquet"
+    r = spark.readStream.schema(spark.read.parquet(table).schema)
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
-    return r.parquet(folder)
+    path = spark._jvm.org.apache.hadoop.fs.Path(table)
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return r.parquet(table)
+    return r.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
 
 
 def run(query_builder: Callable[[], object]) -> None:
