@@ -84,13 +84,13 @@ def _kept_features(row: np.ndarray, feature: np.ndarray, labels: np.ndarray) ->
     """Features that are clearly more or less frequent among the documents of some category."""
     held = np.bincount(feature, minlength=1 << SPACE_BITS).astype(float)
     kept = []
-    for y in labels.T:
+    for y in labels.T[~np.isnan(labels).all(0)]:
         rate, hits = np.nanmean(y), np.bincount(feature[y[row] == 1], minlength=1 << SPACE_BITS)
         score = np.abs(hits - held * rate) / np.sqrt(held * rate * (1 - rate) + 1e-9)
         score[held < LEAST_DOCUMENTS] = 0
         best = np.argsort(-score)[:FEATURES]
         kept.append(best[score[best] >= STANDS_OUT])
-    return np.unique(np.concatenate(kept))
+    return np.unique(np.concatenate([np.zeros(0, np.int64), *kept]))
 
 
 def fit_chain(sample: pa.Table, categories: int) -> dict:
@@ -103,7 +103,7 @@ def fit_chain(sample: pa.Table, categories: int) -> dict:
     labels = labels.reshape(len(lists), categories)
     fold = sample["fold"].to_numpy()
     known = ~np.isnan(labels)
-    kept = _kept_features(row, feature, labels) if known.any(0).all() else np.zeros(0, np.int64)
+    kept = _kept_features(row, feature, labels)
     at = np.searchsorted(kept, feature)
     hit = (at < len(kept)) & (np.append(kept, -1)[np.minimum(at, len(kept))] == feature)
     row, column = row[hit], at[hit]
