@@ -44,7 +44,7 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 CATEGORIES = ["junk", "toxic"]
-TOXIC_FROM = 0.5
+TOXIC_FROM = 0.4
 
 
 def _with_toxicity(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

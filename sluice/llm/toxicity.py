@@ -15,15 +15,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sluice.llm.common import materialize
 from sluice.llm.words import Words, mix, words
 
 # Labelled documents to fit on, chosen by a hash of their ids.
 LABELLED = 10_000
 BEGINNINGS = (4, 5, 6)
 SPACE_BITS = 20
-FOLDS, STEPS, PENALTY = 4, 200, 1e-4
+FOLDS, STEPS, PENALTY = 4, 120, 1e-4
 # A feature must be in so many documents and stand out by so many standard errors; each category has so many at most.
-LEAST_DOCUMENTS, STANDS_OUT, FEATURES = 4, 4.0, 3_000
+LEAST_DOCUMENTS, STANDS_OUT, FEATURES = 4, 4.0, 1_000
 
 
 def _hashed(found: Words) -> np.ndarray:
@@ -80,43 +81,61 @@ class Linear:
         return self
 
 
-def _kept_features(row: np.ndarray, feature: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Features that are clearly more or less frequent among the documents of some category."""
-    held = np.bincount(feature, minlength=1 << SPACE_BITS).astype(float)
-    kept = []
-    for y in labels.T[~np.isnan(labels).all(0)]:
-        rate, hits = np.nanmean(y), np.bincount(feature[y[row] == 1], minlength=1 << SPACE_BITS)
-        score = np.abs(hits - held * rate) / np.sqrt(held * rate * (1 - rate) + 1e-9)
-        score[held < LEAST_DOCUMENTS] = 0
-        best = np.argsort(-score)[:FEATURES]
-        kept.append(best[score[best] >= STANDS_OUT])
-    return np.unique(np.concatenate([np.zeros(0, np.int64), *kept]))
+def telling_features(sample: DataFrame, categories: int) -> np.ndarray:
+    """Features that are clearly more or less frequent among the documents of some category.
+
+    ``sample`` has labels and features; the counts are made by Spark, and only
+    the best FEATURES of each category reach the driver.
+    """
+    label = lambda c: F.col("labels")[c]
+    rates = sample.agg(*[F.avg(label(c)) for c in range(categories)]).first()
+    counts = materialize(
+        sample.select("labels", F.explode("features").alias("feature")).groupBy("feature").agg(
+            F.count("*").alias("held"), *[F.coalesce(F.sum(label(c)), F.lit(0.0)).alias(f"hits_{c}") for c in range(categories)])
+        .where(F.col("held") >= LEAST_DOCUMENTS), "feature-counts")
+    kept: set[int] = set()
+    for c, rate in enumerate(rates):
+        if rate is not None and 0 < rate < 1:
+            score = F.abs(F.col(f"hits_{c}") - F.col("held") * rate) / F.sqrt(F.col("held") * rate * (1 - rate))
+            best = counts.select("feature", score.alias("score")).where(F.col("score") >= STANDS_OUT)
+            kept |= {r.feature for r in best.orderBy(F.desc("score"), "feature").limit(FEATURES).collect()}
+    return np.array(sorted(kept), np.int64)
+
+
+def _only(kept: np.ndarray):
+    """Leaves the listed features of each row, by their places in the list."""
+    place = np.full(1 << SPACE_BITS, -1, np.int32)
+    place[kept] = np.arange(len(kept))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch["features"]
+            at = place[lists.flatten().to_numpy()]
+            ends = np.append(0, np.cumsum(at >= 0))[np.append(0, np.cumsum(lists.value_lengths().to_numpy()))]
+            yield pa.RecordBatch.from_arrays([batch["labels"], batch["fold"], pa.ListArray.from_arrays(
+                pa.array(ends.astype(np.int32)), pa.array(at[at >= 0]))], names=["labels", "fold", "features"])
+    return run
 
 
-def fit_chain(sample: pa.Table, categories: int) -> dict:
-    """The models of a chain from rows of labels (null: unknown), fold and features."""
+def fit_chain(sample: pa.Table, categories: int, size: int) -> list[tuple[np.ndarray, np.ndarray, float]]:
+    """The models of a chain from rows of labels (null: unknown), fold and features below ``size``."""
     lists = sample["features"].combine_chunks()
     lists = lists if isinstance(lists, pa.Array) else pa.concat_arrays(lists.chunks or [pa.array([], lists.type)])
-    row = np.repeat(np.arange(len(lists), dtype=np.int32), np.diff(lists.offsets.to_numpy()))
-    feature = lists.flatten().to_numpy()
+    row = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+    column = lists.flatten().to_numpy()
     labels = np.array([[np.nan if x is None else x for x in r] for r in sample["labels"].to_pylist()], float)
     labels = labels.reshape(len(lists), categories)
-    fold = sample["fold"].to_numpy()
-    known = ~np.isnan(labels)
-    kept = _kept_features(row, feature, labels)
-    at = np.searchsorted(kept, feature)
-    hit = (at < len(kept)) & (np.append(kept, -1)[np.minimum(at, len(kept))] == feature)
-    row, column = row[hit], at[hit]
+    fold, known = sample["fold"].to_numpy(), ~np.isnan(labels)
     earlier, models = np.zeros((len(lists), 0)), []
 
     def fitted(use: np.ndarray, y: np.ndarray) -> Linear:
         place = np.cumsum(use) - 1
         some = use[row]
-        return Linear(len(kept), earlier.shape[1]).fit(place[row[some]], column[some], earlier[use], y[use])
+        return Linear(size, earlier.shape[1]).fit(place[row[some]], column[some], earlier[use], y[use])
     for c in range(categories):
         y = labels[:, c]
         if not known[:, c].any():
-            models.append(Linear(len(kept), c))
+            models.append(Linear(size, c))
             models[-1].bias = -30.0
             earlier = np.column_stack([earlier, np.zeros(len(lists))])
             continue
@@ -127,7 +146,7 @@ def fit_chain(sample: pa.Table, categories: int) -> dict:
             unseen = np.where(fold == f, out, unseen)
         models.append(fitted(known[:, c], y))
         earlier = np.column_stack([earlier, unseen])
-    return {"features": kept, "models": [(m.w, m.v, m.bias) for m in models], "unseen": earlier}
+    return [(m.w, m.v, m.bias) for m in models]
 
 
 def classify(docs: DataFrame, labels: DataFrame, categories: list[str], id_col: str = "doc_id",
@@ -146,12 +165,13 @@ def classify(docs: DataFrame, labels: DataFrame, categories: list[str], id_col:
     sample = docs.select(F.col(id_col).alias("_doc"), F.col(text_col).alias("text")).join(
         F.broadcast(chosen), F.col("_doc") == F.col("_id")).select(
         "text", "labels", F.pmod(F.xxhash64("_id", F.lit("fold")), F.lit(FOLDS)).cast("int").alias("fold"))
-    model = fit_chain(sample.mapInArrow(_sample_features, "labels array<double>, fold int, features array<int>").toArrow(),
-                      len(categories))
-    del model["unseen"]
+    schema = "labels array<double>, fold int, features array<int>"
+    sample = materialize(sample.mapInArrow(_sample_features, schema), "labelled-features")
+    kept = telling_features(sample, len(categories))
+    models = fit_chain(sample.mapInArrow(_only(kept), schema).toArrow(), len(categories), len(kept))
     place = np.full(1 << SPACE_BITS, -1, np.int32)
-    place[model["features"]] = np.arange(len(model["features"]))
-    shared = spark.sparkContext.broadcast({"place": place, "models": model["models"]})
+    place[kept] = np.arange(len(kept))
+    shared = spark.sparkContext.broadcast({"place": place, "models": models})
 
     @F.arrow_udf("array<double>")
     def chain(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
