@@ -117,22 +117,26 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     threshold = percent / 100
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     counts = spark.sparkContext.broadcast(gram_frequencies(docs, size))
-    profile = scratch.table(docs.mapInArrow(_profiles(size, threshold, counts), PROFILE))
+    profile = scratch.table(docs.mapInArrow(_profiles(size, threshold, counts), PROFILE)
+                            .withColumn("group", F.xxhash64("size", "prefix")))
 
     whole_set = ["size", "set_1", "set_2"]
-    distinct = profile.where("size > 0").groupBy(whole_set).agg(
-        F.min("id").alias("id"), F.first("prefix").alias("prefix"))
-    members = distinct.select("id", "size", "prefix", F.xxhash64("size", "prefix").alias("group"))
-    groups = members.groupBy("group").agg(F.first("size").alias("size"), F.first("prefix").alias("prefix"),
-                                          F.min("id").alias("leader"), F.count("*").alias("held"))
-    postings = groups.select("group", F.posexplode("prefix").alias("at", "gram"))
+    distinct = scratch.table(profile.where("size > 0").groupBy(whole_set).agg(
+        F.min("id").alias("id"), F.min("group").alias("group")))
+    members = distinct.select("group", "id", "size")
+    groups = scratch.table(members.groupBy("group").agg(
+        F.first("size").alias("size"), F.min("id").alias("leader"), F.count("*").alias("held")))
+    prefixes = scratch.table(profile.select("id", "group", "prefix").join(
+        groups.select(F.col("leader").alias("id")), "id", "left_semi").select("group", "prefix"))
+    postings = prefixes.select("group", F.posexplode("prefix").alias("at", "gram"))
     repeated = scratch.table(postings.groupBy("gram").agg(F.count("*").alias("held")).where("held > 1").select("gram"))
     shared = scratch.table(postings.join(repeated, "gram", "left_semi"))
-    shared = scratch.table(shared.join(groups.select("group", "size", "leader"), "group"))
+    # Groups that share fewer n-grams than a pair must are in no pair.
+    enough = shared.groupBy("group").agg(F.count("*").alias("n")).where(F.col("n") >= SHARED).select("group")
+    shared = scratch.table(shared.join(enough, "group", "left_semi").join(groups.select("group", "size", "leader"), "group"))
     # Deep positions can only meet shallow ones: what precedes them is not shared.
     heads = shared.groupBy("gram").agg(F.min(F.struct("at", "leader", "size", "group")).alias("head"))
     crowded = groups.where("held > 1").select("group", "leader")
-    member_of = members.select("group", "id", "size")
 
     def reachable(s1, a1, s2, a2):
         """Whether sets of these sizes that share n-grams from these positions on can be similar enough."""
@@ -144,10 +148,10 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     to_leader = (near_head.groupBy("group", F.col("head.leader").alias("a")).agg(F.count("*").alias("n"))
                  .where(F.col("n") >= SHARED).select("group", "a")
                  .unionByName(crowded.select("group", F.col("leader").alias("a"))))
-    star = to_leader.join(member_of, "group").select("a", F.col("id").alias("b")).where("a <> b").distinct()
+    star = to_leader.join(members, "group").select("a", F.col("id").alias("b")).where("a <> b").distinct()
 
     busy = shared.select("group").unionByName(crowded.select("group")).distinct()
-    needed = member_of.join(busy, "group", "left_semi").select("id")
+    needed = members.join(busy, "group", "left_semi").select("id")
     sets = scratch.table(docs.join(needed, "id", "left_semi").mapInArrow(_sets(size), "id long, grams array<long>"))
     first = scratch.table(_verified(star, sets, percent))
     found = components(first)
