@@ -62,6 +62,23 @@ def _json_kind(v: Column, path: str) -> Column:
     return F.schema_of_variant(F.variant_get(v, path, "variant"))
 
 
+def has_json_fields(v: Column, fields: Sequence[tuple]) -> Column:
+    """Whether a variant is an object with every field of ``parse_json_strict``'s list."""
+    ok = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    for name, kind, nullable, *_ in fields:
+        k = _json_kind(v, f"$.{name}")
+        if kind == "integer":
+            good = k == "BIGINT"
+        elif kind == "number":
+            good = (k == "BIGINT") | (k == "DOUBLE") | k.startswith("DECIMAL")
+        else:
+            good = k == "STRING"
+        if nullable:
+            good = good | (k == "VOID")
+        ok = ok & F.coalesce(good, F.lit(False))
+    return ok
+
+
 def parse_json_strict(df: DataFrame, col: str, fields: Sequence[tuple],
                       on_error: str = "flag", valid: str = "_valid") -> DataFrame:
     """Decode JSON objects into typed columns, requiring every named field.
@@ -72,23 +89,11 @@ def parse_json_strict(df: DataFrame, col: str, fields: Sequence[tuple],
     nullable); other fields are ignored. ``on_error`` is ``"flag"``,
     ``"drop"`` or ``"fail"`` as in ``parse_delimited``.
     """
-    v = F.try_parse_json(F.col(col))
-    df = df.withColumn("_v", v)
-    ok = F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT"), F.lit(False))
-    typed = {}
-    for name, kind, nullable, *cast in fields:
-        k = _json_kind(F.col("_v"), f"$.{name}")
-        if kind == "integer":
-            good, spark_type = k == "BIGINT", "bigint"
-        elif kind == "number":
-            good, spark_type = (k == "BIGINT") | (k == "DOUBLE") | k.startswith("DECIMAL"), "double"
-        else:
-            good, spark_type = k == "STRING", "string"
-        if nullable:
-            good = good | (k == "VOID")
-        ok = ok & F.coalesce(good, F.lit(False))
-        typed[name] = F.try_variant_get(F.col("_v"), f"$.{name}", cast[0] if cast else spark_type)
-    df = df.withColumn(valid, ok)
+    df = df.withColumn("_v", F.try_parse_json(F.col(col)))
+    types = {"integer": "bigint", "number": "double", "string": "string"}
+    typed = {name: F.try_variant_get(F.col("_v"), f"$.{name}", cast[0] if cast else types[kind])
+             for name, kind, _, *cast in fields}
+    df = df.withColumn(valid, has_json_fields(F.col("_v"), fields))
     if on_error == "fail":
         df = df.withColumn(valid, F.when(F.col(valid), F.lit(True)).otherwise(
             F.raise_error(F.concat(F.lit("invalid JSON record: "), F.coalesce(F.col(col), F.lit("null"))))))

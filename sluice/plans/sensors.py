@@ -186,6 +186,25 @@ def sensor_jump_alerts_daily_files(spark: SparkSession, folder: str) -> DataFram
     return alerts
 
 
+def delivered_once(df: DataFrame) -> DataFrame:
+    """Dated readings with their UTC day; of repeated deliveries, the first in sequence."""
+    once = df.filter(F.col("reading_time").isNotNull()).groupBy(
+        "sensor_id", "reading_time", "temperature").agg(F.min("reading_seq").alias("reading_seq"))
+    event_time = epoch_seconds(F.col("reading_time"))
+    return once.select("reading_seq", "sensor_id", event_time.alias("event_time"), "temperature",
+                       day_key(event_time).alias("day"))
+
+
+def sensor_daily_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the readings under day=yyyyMMdd folders, undated ones in a quarantine beside them."""
+    df, path = readings(spark, folder), scratch_path(spark, "daily-readings")
+    df.filter(F.col("reading_time").isNull()).write.parquet(f"{path}/undated")
+    days = delivered_once(df)
+    # Ranges of day and sequence: few folders per task, several tasks for a busy day.
+    days.repartitionByRange("day", "reading_seq").write.partitionBy("day").parquet(f"{path}/days")
+    return spark.read.schema(days.schema).parquet(f"{path}/days")
+
+
 def sensor_window_udaf(spark: SparkSession, folder: str) -> DataFrame:
     """A whole-window Python function per sensor and 3-second window: count,
     lowest and latest temperature."""

@@ -24,7 +24,7 @@ from sluice.streaming.handlers import ConsecutivePair, FailureBurst, SustainedRi
 from sluice.streaming.keyed import CounterChangelog, OrderedReplay
 from sluice.streaming.patterns import RepeatTail
 from sluice.streaming.replay import (
-    FLUSH_TIME_MS, drop_late, flush, run, staged_stream, table_stream)
+    FLUSH_TIME_MS, drop_late, flush, order_breaks, run, staged_stream, table_stream)
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 HOUR_MS = 3_600_000
@@ -375,3 +375,14 @@ def sensor_activity_sessions_stream(spark: SparkSession, folder: str) -> DataFra
     _flush_window(spark, staging, staged_schema, "sensor_id", STRING_SENTINEL, "end")
     run(stage_two)
     return spark.read.parquet(out).filter(F.col("sensor_id") != F.lit(STRING_SENTINEL))
+
+
+def login_ascending_time_check_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Logins that arrived after a later one, with the latest time seen before each."""
+    root = scratch_path(spark, "login-order")
+    src = table_stream(spark, folder, "login_events").select("login_seq", "user_id", "event_time")
+    run(order_breaks(src, "login_seq", "event_time", f"{root}/out", f"{root}/checkpoint"))
+    schema = StructType(src.schema.fields + StructType.fromDDL("latest long").fields)
+    return (spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(f"{root}/out")
+            .withColumnRenamed("latest", "latest_time")
+            .withColumn("behind_seconds", F.col("latest_time") - F.col("event_time")))

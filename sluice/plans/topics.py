@@ -7,7 +7,7 @@ dedup (a repeat cannot change a maximum); the others drop repeats first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.json import compact_json, is_json_object, json_text
@@ -182,15 +182,19 @@ def dated_json_fields(spark: SparkSession, folder: str) -> DataFrame:
                      F.when(obj, compact_json(F.col("value"))).alias("compact"))
 
 
+def is_dated(value: Column) -> Column:
+    """Whether a text is a JSON object whose date is a string 'yyyyMMddHHmmss' of a real time."""
+    kind = F.schema_of_variant(F.variant_get(F.try_parse_json(value), "$.date", "variant"))
+    valid = (is_json_object(value) & F.coalesce(kind == "STRING", F.lit(False))
+             & compact_datetime(json_text(value, "$.date")).isNotNull())
+    return F.coalesce(valid, F.lit(False))
+
+
 def archive_lines(log_df: DataFrame) -> DataFrame:
     """Dated records as '"<date>"-<compact json>' lines with their day, flagged valid."""
     df = dated(log_df)
-    v = F.try_parse_json(F.col("value"))
     date = json_text(F.col("value"), "$.date")
-    valid = (is_json_object(F.col("value"))
-             & F.coalesce(F.schema_of_variant(F.variant_get(v, "$.date", "variant")) == "STRING", F.lit(False))
-             & compact_datetime(date).isNotNull())
-    return df.select("partition", "offset", F.coalesce(valid, F.lit(False)).alias("valid"),
+    return df.select("partition", "offset", is_dated(F.col("value")).alias("valid"),
                      F.substring(date, 1, 8).alias("day"),
                      F.concat(F.lit('"'), date, F.lit('"-'), compact_json(F.col("value"))).alias("line"),
                      "value")

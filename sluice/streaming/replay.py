@@ -56,7 +56,33 @@ def drop_late(stream: DataFrame, order: str, t_ms: Callable[[DataFrame], object]
     written to its own folder, so a replayed batch overwrites itself.
     Returns a builder for the streaming query.
     """
-    ledger = f"{staging}_ledger"
+    def kept(d: DataFrame) -> DataFrame:
+        wm = F.col("_m") - F.lit(delay_ms)
+        late = (late_when(F.col("_t_ms"), wm) if late_when else F.col("_t_ms") < wm)
+        return d.filter(F.col("_m").isNull() | ~late).drop("_m")
+
+    timed = stream.withColumn("_t_ms", t_ms(stream)).filter(F.col("_t_ms").isNotNull())
+    return _against_latest(timed, order, "_t_ms", kept, staging, checkpoint, width)
+
+
+def order_breaks(stream: DataFrame, order: str, t: str, out: str, checkpoint: str,
+                 width: int = 1 << 16) -> Callable[[], object]:
+    """Write the rows whose ``t`` lies before the greatest ``t`` of all rows that
+    arrived earlier (by ``order``), with that value as ``latest``.
+
+    A later run with the same folders goes on from where this one stopped.
+    """
+    def broken(d: DataFrame) -> DataFrame:
+        return d.filter(F.col(t) < F.col("_m")).withColumnRenamed("_m", "latest")
+
+    return _against_latest(stream.filter(F.col(t).isNotNull()), order, t, broken, out, checkpoint, width)
+
+
+def _against_latest(stream: DataFrame, order: str, t: str, select: Callable[[DataFrame], DataFrame],
+                    out: str, checkpoint: str, width: int) -> Callable[[], object]:
+    """Write what ``select`` makes of each micro-batch, whose rows have as ``_m`` the
+    greatest ``t`` of all rows before them; a ledger carries it between batches and runs."""
+    ledger = f"{out}_ledger"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -67,14 +93,11 @@ def drop_late(stream: DataFrame, order: str, t_ms: Callable[[DataFrame], object]
             if "PATH_NOT_FOUND" not in str(e) and "UNABLE_TO_INFER_SCHEMA" not in str(e):
                 raise
             prev = None
-        base = batch.withColumn("_t_ms", t_ms(batch)).filter(F.col("_t_ms").isNotNull()).persist()
-        top = base.agg(F.max("_t_ms")).first()[0]
-        d = with_arrival_max(base, order, "_t_ms", width, name="_m")
-        m = F.greatest(F.col("_m"), F.lit(prev).cast("bigint")) if prev is not None else F.col("_m")
-        wm = m - F.lit(delay_ms)
-        late = (late_when(F.col("_t_ms"), wm) if late_when else F.col("_t_ms") < wm)
-        kept = d.filter(m.isNull() | ~late).drop("_m")
-        kept.write.mode("overwrite").parquet(f"{staging}/b{batch_id}")
+        base = batch.persist()
+        top = base.agg(F.max(t)).first()[0]
+        d = with_arrival_max(base, order, t, width, name="_m")
+        d = d.withColumn("_m", F.greatest("_m", F.lit(prev).cast("bigint")))
+        select(d).write.mode("overwrite").parquet(f"{out}/b{batch_id}")
         best = max([v for v in (prev, top) if v is not None], default=None)
         spark.createDataFrame([(batch_id, best)], "batch long, m long").write.mode("overwrite") \
             .parquet(f"{ledger}/b={batch_id}")
