@@ -40,16 +40,26 @@ def pivot_table(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 
 def best(query: np.ndarray, bound: np.ndarray, vectors: np.ndarray, ids: np.ndarray, own: int, k: int):
     """The k best candidates of one query, ties to smaller ids, evaluated in the order of their bounds."""
-    order = np.argsort(-bound, kind="stable")
     rows, scores = np.zeros(0, np.int64), np.zeros(0)
-    for a in range(0, len(order), STEP):
-        if len(rows) == k and bound[order[a]] < scores[-1]:
-            break
-        part = order[a:a + STEP]
-        part = part[ids[part] != own]
-        rows, scores = np.append(rows, part), np.append(scores, vectors[part] @ query)
-        top = np.lexsort((ids[rows], -scores))[:k]
-        rows, scores = rows[top], scores[top]
+    # The highest bounds come first; what they eliminate need not be sorted.
+    order = np.argpartition(-bound, STEP)[:STEP] if len(bound) > STEP else np.arange(len(bound))
+    rest = np.ones(len(bound), bool)
+    rest[order] = False
+    while len(order):
+        for a in range(0, len(order), STEP):
+            part = order[a:a + STEP]
+            if len(rows) == k and bound[part].max() < scores[-1]:
+                break
+            part = part[ids[part] != own]
+            found = vectors[part] @ query
+            if len(rows) == k:
+                part, found = part[found >= scores[-1]], found[found >= scores[-1]]
+            rows, scores = np.append(rows, part), np.append(scores, found)
+            top = np.lexsort((ids[rows], -scores))[:k]
+            rows, scores = rows[top], scores[top]
+        order = np.flatnonzero(rest & (bound >= scores[-1]) if len(rows) == k else rest)
+        order = order[np.argsort(-bound[order])]
+        rest[:] = False
     return ids[rows], scores
 
 
@@ -60,11 +70,13 @@ def _search(pivots: dict[int, np.ndarray], k: int):
                 dims = row["dims"]
                 ids, vectors = np.frombuffer(row["ids"], np.int64), matrix(row["matrix"], dims)
                 query_ids, queries = np.frombuffer(row["query_ids"], np.int64), matrix(row["query_matrix"], dims)
-                table, asked = pivot_table(vectors, pivots[dims]), pivot_table(queries, pivots[dims])
+                table = np.ascontiguousarray(pivot_table(vectors, pivots[dims]).T)
+                asked = pivot_table(queries, pivots[dims])
                 norms, query_norms = (vectors**2).sum(1), (queries**2).sum(1)
-                out = []
+                out, gaps = [], np.empty_like(table)
                 for i, q in enumerate(queries):
-                    apart = np.abs(table - asked[i]).max(1)
+                    np.subtract(table, asked[i][:, None], out=gaps)
+                    apart = np.abs(gaps, out=gaps).max(0)
                     total = norms + query_norms[i]
                     # The margin covers the rounding of the distances.
                     bound = (total - apart**2) / 2 + 1e-6 * total + 1e-3
