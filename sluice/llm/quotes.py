@@ -20,13 +20,17 @@ def _key(*columns: str) -> Column:
     return F.xxhash64(*[x for c in columns for x in (F.col(c).isNull(), F.col(c).cast("string"))])
 
 
-def _lines(messages: DataFrame) -> DataFrame:
-    """(key, scope, order, level, words) for each line that holds words."""
-    line = messages.select("_key", "_scope", "_order", F.explode(F.split(F.coalesce("_text", F.lit("")), r"\r?\n")).alias("line"))
-    level = F.length(F.regexp_replace(F.regexp_extract("line", MARKS, 1), r"\s", ""))
-    plain = F.trim(F.regexp_replace(F.lower(F.regexp_replace("line", MARKS, "")), r"\s+", " "))
-    return line.select("_key", "_scope", "_order", level.alias("level"), plain.alias("plain")).where("plain <> ''").select(
-        "_key", "_scope", "_order", "level", F.xxhash64("plain", F.reverse("plain")).alias("passage"))
+def _split(text: str) -> Column:
+    return F.split(F.coalesce(text, F.lit("")), r"\r?\n")
+
+
+def _passages(text: str) -> Column:
+    """(level, passage) for each line that holds words; a passage is the hash of the normalised line."""
+    plain = F.transform(_split(text), lambda x: F.struct(
+        F.length(F.regexp_replace(F.regexp_extract(x, MARKS, 1), r"\s", "")).alias("level"),
+        F.trim(F.regexp_replace(F.lower(F.regexp_replace(x, MARKS, "")), r"\s+", " ")).alias("plain")))
+    return F.transform(F.filter(plain, lambda x: x["plain"] != ""), lambda x: F.struct(
+        x["level"].alias("level"), F.xxhash64(x["plain"], F.reverse(x["plain"])).alias("passage")))
 
 
 def parents(messages: DataFrame) -> DataFrame:
@@ -34,13 +38,13 @@ def parents(messages: DataFrame) -> DataFrame:
 
     A passage belongs to the first message of its scope that has it as its own
     line. The parent is found by the least nested level that leads anywhere,
-    there by the most lines, then the latest message.
+    there by the most lines, then the latest message. Repeated messages add to
+    all their votes alike, so they change nothing.
     """
-    lines = materialize(_lines(messages), "message-lines")
+    lines = messages.select("_key", "_scope", "_order", F.inline("_passages"))
     written = lines.where("level = 0").groupBy("_scope", "passage").agg(
         F.min(F.struct("_order", "_key")).alias("source"))
-    quoted = lines.where("level > 0").select("_key", "_scope", "_order", "level", "passage")
-    linked = quoted.join(written, ["_scope", "passage"]).where(
+    linked = lines.where("level > 0").join(written, ["_scope", "passage"]).where(
         (F.col("source._order") < F.col("_order")) & (F.col("source._key") != F.col("_key")))
     votes = linked.groupBy("_key", "level", "source").agg(F.count("*").alias("n"))
     return votes.groupBy("_key").agg(F.max(F.struct(
@@ -48,16 +52,19 @@ def parents(messages: DataFrame) -> DataFrame:
 
 
 def _depths(links: DataFrame) -> DataFrame:
-    """(key, root, depth) of every message, doubling the distance looked back in each round."""
-    state = materialize(links.select("_key", F.coalesce("parent", "_key").alias("root"),
-                                     F.col("parent").isNotNull().cast("int").alias("depth")), "reply-depths")
-    while True:
-        above = state.select(F.col("_key").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"))
-        state = materialize(state.join(above, "root").select(
-            "_key", F.col("next").alias("root"), (F.col("depth") + F.col("more")).alias("depth"), "more"), "reply-depths")
-        if state.where("more > 0").isEmpty():
-            return state.drop("more")
-        state = state.drop("more")
+    """(key, root, depth) of every message, doubling the distance looked back in each round.
+
+    Messages whose conversation's first message is found take no part in later rounds.
+    """
+    state = materialize(links.select(
+        "_key", F.coalesce("parent", "_key").alias("root"), F.col("parent").isNotNull().cast("int").alias("depth"),
+        F.col("parent").isNull().alias("found")), "reply-depths")
+    while not state.where("not found").isEmpty():
+        above = state.select(F.col("_key").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"), "found")
+        looked = state.where("not found").drop("found").join(above, "root").select(
+            "_key", F.col("next").alias("root"), (F.col("depth") + F.col("more")).alias("depth"), "found")
+        state = materialize(state.where("found").unionByName(looked), "reply-depths")
+    return state.drop("found")
 
 
 def conversations(messages: DataFrame, scope: list[str], order_col: str, text_col: str = "text") -> DataFrame:
@@ -65,25 +72,25 @@ def conversations(messages: DataFrame, scope: list[str], order_col: str, text_co
 
     ``scope`` names columns that a reply and its original share, such as a
     mailbox; ``order_col`` the time or number by which an original comes before
-    its reply. Added columns: parent_order (null: no reply), thread (the key of
-    the conversation's first message), depth, position (from 1; every message
-    comes after the one it replies to) and own_text. A message that quotes nothing known
-    begins a conversation. Null texts have an empty own_text. Rows that are equal
-    in scope, order and text are one message and share their place. Rows and
-    columns stay; an empty table gives an empty result.
+    its reply. own_text takes the place of text_col. Added columns: parent_order
+    (null: no reply), thread (the key of the conversation's first message), depth
+    and position (from 1; every message comes after the one it replies to). A
+    message that quotes nothing known begins a conversation. Null texts have an
+    empty own_text. Rows that are equal in scope, order and text are one message
+    and share their place. Rows and other columns stay; an empty table gives an
+    empty result.
     """
-    keyed = messages.withColumns({"_key": _key(*scope, order_col, text_col), "_scope": _key(*scope) if scope else F.lit(0),
-                                  "_order": F.col(order_col), "_text": F.col(text_col)})
-    one = keyed.groupBy("_key").agg(F.first("_scope").alias("_scope"), F.first("_order").alias("_order"),
-                                    F.first("_text").alias("_text"))
-    found = materialize(parents(one), "parents")
-    links = materialize(one.select("_key", "_order").join(found, "_key", "left"), "replies")
-    depth = _depths(links)
+    own = F.filter(_split(text_col), lambda x: ~x.rlike(r"^\s*>"))
+    added = {"parent_order", "thread", "depth", "position"} & set(messages.columns)
+    # The input is read once; from here on only hashes of its lines are shuffled.
+    read = materialize(messages.withColumns({
+        "_key": _key(*scope, order_col, text_col), "_scope": _key(*scope) if scope else F.lit(0),
+        "_order": F.col(order_col), "_passages": _passages(text_col), "own_text": F.trim(F.array_join(own, "\n"))})
+        .drop(text_col, *added), "messages")
+    links = materialize(read.select("_key", "_order").distinct().join(parents(read), "_key", "left"), "replies")
     place = Window.partitionBy("root").orderBy("depth", "_order", "_key")
-    placed = (links.join(depth, "_key").withColumn("position", F.row_number().over(place))
-              .join(links.select(F.col("_key").alias("parent"), F.col("_order").alias("parent_order")), "parent", "left")
-              .select("_key", "parent_order", F.col("root").alias("thread"), "depth", "position"))
-    kept = F.filter(F.split(F.coalesce("_text", F.lit("")), r"\r?\n"), lambda x: ~x.rlike(r"^\s*>"))
-    return (keyed.drop(*{"parent_order", "thread", "depth", "position", "own_text"} & set(messages.columns))
-            .withColumn("own_text", F.trim(F.array_join(kept, "\n"))).join(placed, "_key")
-            .drop("_key", "_scope", "_order", "_text"))
+    placed = materialize(
+        links.join(_depths(links), "_key").withColumn("position", F.row_number().over(place))
+        .join(links.select(F.col("_key").alias("parent"), F.col("_order").alias("parent_order")), "parent", "left")
+        .select("_key", "parent_order", F.col("root").alias("thread"), "depth", "position"), "reply-places")
+    return read.drop("_scope", "_order", "_passages").join(placed, "_key").drop("_key")
