@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sluice.functions.text import split_tokens
+from sluice.operators.cells import to_cells_dynamic
 from sluice.operators.decode import parse_delimited
 from sluice.plans import devices as device_jobs
 from sluice.plans import logins as login_jobs
 from sluice.plans import sensors as sensor_jobs
 from sluice.session import scratch_path
+from sluice.sinks.cells import write_cells
+from sluice.streaming.arrivals import FullBatches, NewValues
 from sluice.streaming.dedup import first_per_offset
 from sluice.streaming.handlers import ConsecutivePair, FailureBurst, SustainedRise, ValueJump
 from sluice.streaming.keyed import CounterChangelog, OrderedReplay
@@ -114,12 +117,18 @@ def sensor_value_jump_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def sensor_sustained_rise_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Sustained-rise alerts from value state and event-time timers, 1-hour delay."""
+    return sensor_sustained_rise_stream_checked(spark, folder).select("sensor_id", "armed_seq", "deadline")
+
+
+def sensor_sustained_rise_stream_checked(spark: SparkSession, folder: str) -> DataFrame:
+    """Sustained-rise alerts with the two temperatures that set the timer."""
     cols = ["sensor_id", "reading_seq", "reading_time", "temperature"]
     h = SustainedRise("reading_time", "reading_seq", "temperature", sensor_jobs.RISE_HORIZON_SECONDS)
     return keyed_stream(spark, folder, "sensor_readings", "sensor-rises", "sensor_id",
                         "reading_time", "reading_seq", cols, 1000, HOUR_MS, h,
-                        "sensor_id string, armed_seq long, deadline long",
-                        STRING_SENTINEL, keep=F.col("temperature").isNotNull())
+                        "sensor_id string, armed_seq long, deadline long, previous_temperature double, "
+                        "temperature double", STRING_SENTINEL, keep=F.col("temperature").isNotNull()
+                        ).select("sensor_id", "armed_seq", "deadline", "previous_temperature", "temperature")
 
 
 def windowed_stream(spark: SparkSession, name: str, src: DataFrame, order, t_ms: Column,
@@ -386,3 +395,81 @@ def login_ascending_time_check_stream(spark: SparkSession, folder: str) -> DataF
     return (spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(f"{root}/out")
             .withColumnRenamed("latest", "latest_time")
             .withColumn("behind_seconds", F.col("latest_time") - F.col("event_time")))
+
+
+MARKER_SENSOR, MARKER_DELAY_MS, MARKER_WINDOW_MS = "sensor_1", 60_000, 3000
+
+
+def sensor_marker_watermark_stream(spark: SparkSession, folder: str, root: str | None = None,
+                                   max_files: int | None = None) -> DataFrame:
+    """Readings and their minimum per sensor and 3-second window, under a watermark
+    that only the marker sensor moves, to its latest time less 60 seconds.
+
+    Spark's own watermark follows all rows, so each micro-batch writes its share
+    of every window it touches, and the shares are put together when read. What
+    lies under ``root`` is all that a later run needs to go on.
+    """
+    root = root or scratch_path(spark, "marker-windows")
+    src = table_stream(spark, folder, "sensor_readings", max_files).select(
+        "reading_seq", "sensor_id", "reading_time", "temperature")
+    start = F.floor(F.col("_t_ms") / MARKER_WINDOW_MS) * MARKER_WINDOW_MS
+
+    def shares(d: DataFrame) -> DataFrame:
+        return d.groupBy("sensor_id", start.alias("start")).agg(
+            F.count(F.lit(1)).alias("readings"), F.min("temperature").alias("low"))
+
+    run(drop_late(src, "reading_seq", lambda b: F.col("reading_time") * 1000, MARKER_DELAY_MS, f"{root}/windows",
+                  f"{root}/checkpoint", late_when=lambda t, wm: wm >= start + MARKER_WINDOW_MS - 1,
+                  marker=F.col("sensor_id") == MARKER_SENSOR, summary=shares))
+    out = (spark.read.schema("sensor_id string, start long, readings long, low double")
+           .option("recursiveFileLookup", "true").parquet(f"{root}/windows"))
+    return out.groupBy("sensor_id", "start").agg(
+        F.sum("readings").alias("readings"), F.min("low").alias("min_temperature")).select(
+        "sensor_id", F.timestamp_millis("start").alias("window_start"),
+        F.timestamp_millis(F.col("start") + MARKER_WINDOW_MS).alias("window_end"), "readings", "min_temperature")
+
+
+def login_new_address_alerts_stream(spark: SparkSession, folder: str, root: str | None = None,
+                                    max_files: int | None = None) -> DataFrame:
+    """Successful logins from an address that the user had not used before, but for the first one.
+
+    A later run with the same ``root`` knows all earlier addresses and reads only
+    what has arrived since.
+    """
+    _use_rocksdb(spark)
+    root = root or scratch_path(spark, "new-addresses")
+    good = table_stream(spark, folder, "login_events", max_files).filter(
+        (F.col("event_type") == "success") & F.col("ip").isNotNull())
+    schema = "user_id long, ip string, login_seq long, event_time long, known_addresses long"
+    alerts = good.select("user_id", "ip", "login_seq", "event_time").groupBy("user_id").transformWithStateInPandas(
+        NewValues("user_id", "ip", "login_seq", "event_time", "known_addresses"), schema, "Append", "None")
+    run(_sink(alerts.filter("known_addresses > 0"), f"{root}/alerts", f"{root}/checkpoint"))
+    return spark.read.schema(schema).parquet(f"{root}/alerts")
+
+
+def ragged_put_batches_stream(spark: SparkSession, folder: str, root: str | None = None,
+                              max_files: int | None = None) -> DataFrame:
+    """Cells of ragged records, written to a cell table two records at a time.
+
+    A last single record of a partition waits in the state, also for a later run
+    with the same ``root``. A write that fails ends the query with its error; the
+    next run repeats that micro-batch, and equal cell versions count once.
+    """
+    _use_rocksdb(spark)
+    root = root or scratch_path(spark, "put-batches")
+    log = table_stream(spark, folder, "topic_records", max_files).filter(
+        (F.col("topic") == "ragged") & (F.length("value") > 0))
+    records = log.select("partition", "offset", "value", F.unix_millis("ts").alias("version"))
+    full = records.groupBy("partition").transformWithStateInPandas(
+        FullBatches("partition", "offset", ["value", "version"], 2),
+        "partition int, batch_no long, offset long, value string, version long", "Append", "None")
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        path = f"{root}/puts/b{batch_id}"
+        to_cells_dynamic(batch, "value", ",", 2, "cf").write.mode("overwrite").parquet(path)
+        write_cells(batch.sparkSession.read.parquet(path), f"{root}/cells")
+
+    run(lambda: full.writeStream.foreachBatch(each_batch).option("checkpointLocation", f"{root}/checkpoint")
+        .trigger(availableNow=True).start())
+    return (spark.read.option("recursiveFileLookup", "true").parquet(f"{root}/puts")
+            .select("partition", "batch_no", "offset", "row_key", "qualifier", "value"))

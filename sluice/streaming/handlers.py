@@ -26,7 +26,8 @@ class ValueJump(EventHandler):
 
 class SustainedRise(EventHandler):
     """A rise arms ``t + horizon`` unless armed, a fall disarms, a firing emits
-    ``(key, armed_seq, deadline)``."""
+    ``(key, armed_seq, deadline, previous_value, value)``, the values being those
+    that armed it."""
 
     def __init__(self, t: str, seq: str, col: str, horizon: int):
         self.t, self.seq, self.col, self.horizon = t, seq, col, horizon
@@ -35,7 +36,7 @@ class SustainedRise(EventHandler):
         v = row[self.col]
         if "prev" in st:
             if v > st["prev"] and "deadline" not in st:
-                st["deadline"], st["armed"] = row[self.t] + self.horizon, row[self.seq]
+                st["deadline"], st["armed"] = row[self.t] + self.horizon, [row[self.seq], st["prev"], v]
             elif v < st["prev"]:
                 st.pop("deadline", None)
                 st.pop("armed", None)
@@ -45,7 +46,8 @@ class SustainedRise(EventHandler):
         return [st["deadline"]] if "deadline" in st else []
 
     def on_timer(self, key, st, deadline, emit):
-        emit((key, st.pop("armed"), st.pop("deadline")))
+        seq, before, value = st.pop("armed")
+        emit((key, seq, st.pop("deadline"), before, value))
 
 
 class FailureBurst(EventHandler):

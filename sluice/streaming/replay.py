@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators.ordered import with_arrival_max
@@ -45,7 +45,8 @@ def run(query_builder: Callable[[], object]) -> None:
 
 
 def drop_late(stream: DataFrame, order: str, t_ms: Callable[[DataFrame], object], delay_ms: int,
-              staging: str, checkpoint: str, late_when=None, width: int = 1 << 16) -> Callable[[], object]:
+              staging: str, checkpoint: str, late_when=None, width: int = 1 << 16, marker: Column | None = None,
+              summary: Callable[[DataFrame], DataFrame] = lambda d: d) -> Callable[[], object]:
     """First stage: keep rows that are not late, exactly per row.
 
     With ``M`` the greatest event time (ms) among earlier-arriving rows (by
@@ -54,15 +55,20 @@ def drop_late(stream: DataFrame, order: str, t_ms: Callable[[DataFrame], object]
     ``t_ms < M - delay_ms``. ``M`` is carried between micro-batches in a
     one-row-per-batch ledger next to the staged rows, and each batch is
     written to its own folder, so a replayed batch overwrites itself.
+    With ``marker``, only rows that it holds for count for ``M``. ``summary``
+    is applied to the kept rows of each batch before they are written.
     Returns a builder for the streaming query.
     """
     def kept(d: DataFrame) -> DataFrame:
         wm = F.col("_m") - F.lit(delay_ms)
         late = (late_when(F.col("_t_ms"), wm) if late_when else F.col("_t_ms") < wm)
-        return d.filter(F.col("_m").isNull() | ~late).drop("_m")
+        return summary(d.filter(F.col("_m").isNull() | ~late).drop("_m", "_mark"))
 
     timed = stream.withColumn("_t_ms", t_ms(stream)).filter(F.col("_t_ms").isNotNull())
-    return _against_latest(timed, order, "_t_ms", kept, staging, checkpoint, width)
+    if marker is None:
+        return _against_latest(timed, order, "_t_ms", kept, staging, checkpoint, width)
+    timed = timed.withColumn("_mark", F.when(marker, F.col("_t_ms")))
+    return _against_latest(timed, order, "_mark", kept, staging, checkpoint, width)
 
 
 def order_breaks(stream: DataFrame, order: str, t: str, out: str, checkpoint: str,

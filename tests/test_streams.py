@@ -1,20 +1,42 @@
 """The streaming rise timer equals the batch operator applied to the rows the
 lateness rule keeps, which equals a plain event loop."""
 
+import pytest
 from pyspark.sql import functions as F
 
 import event_loops as loops
+from compare import diff
 from sluice.operators.windows import drop_late_by_delay
-from sluice.plans import sensors, streams
+from sluice.plans import expected_sql, sensors, streams
+from sluice.session import scratch_path
 from sluice.sources.tables import read_table
 
 
 def test_sustained_rise_stream_equals_batch_on_kept_rows(spark, sf0001):
-    got = {(r.sensor_id, r.armed_seq, r.deadline)
-           for r in streams.sensor_sustained_rise_stream(spark, sf0001).collect()}
+    alerts = streams.sensor_sustained_rise_stream_checked(spark, sf0001).collect()
+    got = {(r.sensor_id, r.armed_seq, r.deadline) for r in alerts}
     df = read_table(spark, sf0001, "sensor_readings").filter(F.col("reading_time").isNotNull())
     kept = drop_late_by_delay(df, "reading_seq", "reading_time", 3600).filter(F.col("temperature").isNotNull())
     batch = {(r.sensor_id, r.armed_seq, r.deadline) for r in sensors.rises(kept).collect()}
     rows = [{"k": r.sensor_id, "t": r.reading_time, "s": r.reading_seq, "v": r.temperature}
             for r in kept.select("sensor_id", "reading_time", "reading_seq", "temperature").collect()]
     assert got == batch == loops.sustained_rises(rows, 1)
+    pairs = {b["s"]: (a["v"], b["v"]) for ev in loops.by_key(rows, "k", "t", "s").values() for a, b in zip(ev, ev[1:])}
+    assert alerts and all((r.previous_temperature, r.temperature) == pairs[r.armed_seq] for r in alerts)
+
+
+@pytest.mark.parametrize("table,order,name", [
+    ("login_events", "login_seq", "login_new_address_alerts_stream"),
+    ("sensor_readings", "reading_seq", "sensor_marker_watermark_stream"),
+    ("topic_records", "offset", "ragged_put_batches_stream")])
+def test_later_runs_go_on_where_earlier_ones_stopped(spark, sf0001, table, order, name):
+    folder, root = scratch_path(spark, "arriving"), scratch_path(spark, "lasting")
+    rows = read_table(spark, sf0001, table)
+    cuts = rows.approxQuantile(order, [0.3, 0.7], 0.01)
+    parts = [rows.where(F.col(order) <= cuts[0]), rows.where(F.col(order).between(cuts[0] + 1, cuts[1])),
+             rows.where(F.col(order) > cuts[1])]
+    for part in parts:
+        part.coalesce(1).write.mode("append").parquet(f"{folder}/{table}.parquet")
+        got = getattr(streams, name)(spark, folder, root=root)
+    a, b, only_stream, only_sql = diff(got, sf0001, expected_sql.load(name))
+    assert a and (a, only_stream, only_sql) == (b, [], [])
