@@ -3,8 +3,8 @@
 The standard library's parser streams over the page; every block starts a new
 line. Menus, scripts, comments and the like are left out as they pass. The
 ratio of text to tags per line is smoothed with a Gaussian, lines above a
-threshold form the content cluster, and the element that holds this cluster is
-the article, of which short lines are part as well.
+threshold form the content cluster, and the smallest section that holds all of
+it is the article, of which short lines are part as well.
 """
 
 from __future__ import annotations
@@ -31,6 +31,10 @@ MARKED = re.compile(
     r"breadcrumbs?|footer|masthead|cookies?|consent|notices?|alert|popup|modal|newsletter|subscribe|share|sharing|"
     r"social|related|recommended|login|search|complementary|contentinfo)(?:$|[\s_-])", re.I)
 SIGMA = 1.0
+# What can be an article; lists, tables and quotations are parts of one.
+SECTIONS = frozenset("page html body div section article main".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# An article or main element is believed if so much of the cluster lies in such elements.
 HELD = 0.8
 
 
@@ -110,21 +114,34 @@ def main_text(html: str | None) -> str:
         return ""
     ratio = smoothed(np.array([len(text) / max(tags, 1) for text, tags, _ in page.lines]))
     content = ratio >= min(ratio.std(), ratio.max())
-    held = np.zeros(len(page.parents))
-    for (text, _, element), chosen in zip(page.lines, content):
-        while chosen and element >= 0:
-            held[element] += len(text)
+    named = [name in ("article", "main") for name in page.names]
+    for element in range(1, len(named)):
+        named[element] |= named[page.parents[element]]
+    cluster = [(len(text), element) for (text, _, element), chosen in zip(page.lines, content) if chosen]
+    inner = [(n, element) for n, element in cluster if named[element]]
+    if sum(n for n, _ in inner) >= HELD * sum(n for n, _ in cluster):
+        cluster = inner
+    held = np.zeros(len(page.parents), int)
+    for _, element in cluster:
+        while element >= 0:
+            held[element] += 1
             element = page.parents[element]
-    # From the page down to the smallest section that still holds nearly all of the cluster.
-    article = 0
+    # From the page down to the smallest section that still holds the whole cluster.
+    article = at = 0
     for element in range(1, len(held)):
-        if page.parents[element] == article and page.names[article] not in ("article", "main") \
-                and page.names[element] not in ("p", "li", "td", "tr", "h1") and held[element] >= HELD * held[0]:
-            article = element
+        if page.parents[element] == at and held[element] == len(cluster) and page.names[article] not in ("article", "main"):
+            at = element
+            article = at if page.names[at] in SECTIONS else article
     inside = [i == article for i in range(len(held))]
     for element in range(1, len(held)):
         inside[element] |= inside[page.parents[element]]
-    return "\n".join(text for text, _, element in page.lines if inside[element])
+    # The title may stand right before the section.
+    kept = [inside[element] for _, _, element in page.lines]
+    first = kept.index(True)
+    while first and page.names[page.lines[first - 1][2]] in HEADINGS:
+        first -= 1
+        kept[first] = True
+    return "\n".join(text for (text, _, _), chosen in zip(page.lines, kept) if chosen)
 
 
 def extract(pages: DataFrame, html_col: str = "html", out_col: str = "text") -> DataFrame:

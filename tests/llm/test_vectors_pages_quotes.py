@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from sluice.llm.pages import extract
+from sluice.llm.pages import extract, main_text
 from sluice.llm.quotes import conversations
 from sluice.llm.top_k import top_k
 from sluice.llm.vector_copies import vector_copies
@@ -63,6 +63,18 @@ def test_page_text_is_the_article(spark):
     assert extract(pages.limit(0)).collect() == []
 
 
+LONG = "This paragraph goes on for long enough to count as running text of the page."
+
+
+def test_page_text_has_all_parts_of_an_article_without_its_own_element():
+    titled = f"<body><div>Site</div><div class=post><h1>Title</h1><div class=entry><p>{LONG}<p>{LONG}</div></div></body>"
+    assert main_text(titled) == f"Title\n{LONG}\n{LONG}"
+    items = f"<li>{LONG}" * 8
+    listed = f"<body><div><p>{LONG}</p><ul>{items}</ul><p>{LONG}</p></div></body>"
+    assert main_text(listed) == "\n".join([LONG] * 10)
+    assert main_text(f"<body><div><p>Few words.</p><ul>{items}</ul></div></body>") == "\n".join(["Few words.", *[LONG] * 8])
+
+
 def test_quotes_give_the_order_of_replies(spark):
     rows = [("m", 1, "Shall we bake?"), ("m", 2, "> Shall we  bake?\nYes, bread."), ("m", 3, "> shall we bake?\nNo."),
             ("m", 4, ">> Shall we bake?\n> Yes, bread.\nWith salt."), ("m", 4, ">> Shall we bake?\n> Yes, bread.\nWith salt."),
