@@ -30,6 +30,8 @@ MARKED = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|comments?|disqus|respond|replies|sidebar|side|nav\w*|menu|"
     r"breadcrumbs?|footer|masthead|cookies?|consent|notices?|alert|popup|modal|newsletter|subscribe|share|sharing|"
     r"social|related|recommended|login|search|complementary|contentinfo)(?:$|[\s_-])", re.I)
+# Names that say whether a page has such a thing, not that the element is one.
+STATES = re.compile(r"(?:^|(?<=[\s_-]))(?:has|with|without|no)[_-]\S*", re.I)
 SIGMA = 1.0
 # What can be an article; lists, tables and quotations are parts of one.
 SECTIONS = frozenset("page html body div section article main".split())
@@ -45,6 +47,7 @@ class PageLines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int]] = [("page", 0)]
         self.parents, self.names = [-1], ["page"]
+        self.marked: dict[int, int] = {}  # elements marked by name, and the tags before them
         self.lines: list[tuple[str, int, int]] = []
         self.text: list[str] = []
         self.tags = self.skipping = 0
@@ -68,10 +71,13 @@ class PageLines(HTMLParser):
             return
         if tag in ("p", "li", "td", "tr", "h1", "h2", "h3", "h4", "h5", "h6") and self.open[-1][0] in ("p", tag):
             self.open.pop()
-        marks = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
+        # The id of a heading or paragraph is a link target made from its text.
+        by = ("class", "role") if tag == "p" or tag in HEADINGS else ("class", "id", "role")
+        marks = STATES.sub("", " ".join(v for k, v in attrs if v and k in by))
         within = {name for name, _ in self.open}
-        skipped = (tag in SKIPPED or tag == "header" and not within & {"article", "main"}
-                   or tag not in ("html", "body", "article", "main") and bool(MARKED.search(marks)))
+        skipped = tag in SKIPPED or tag == "header" and not within & {"article", "main"}
+        if tag not in ("html", "body") and MARKED.search(marks):
+            self.marked[len(self.parents)] = self.tags
         self.open.append((tag, len(self.parents)))
         self.parents.append(self.open[-2][1])
         self.names.append(tag)
@@ -86,6 +92,7 @@ class PageLines(HTMLParser):
             self.end_line()
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i][0] == tag:
+                self.tags = next((self.marked[x] for _, x in self.open[i:] if x in self.marked), self.tags)
                 del self.open[i:]
                 break
         if self.skipping > len(self.open):
@@ -96,6 +103,37 @@ class PageLines(HTMLParser):
             self.text.append(data)
 
 
+def article_lines(page: PageLines) -> list[tuple[str, int, int]]:
+    """The lines outside marked elements; one that wraps the article itself does not count as marked."""
+    if not page.marked:
+        return page.lines
+    # Comments can be articles too, with a mark; they count only where no other article is.
+    named = {i for i, name in enumerate(page.names) if name in ("article", "main")}
+    lines = {element for _, _, element in page.lines}
+    for articles in (named - page.marked.keys(), named):
+        # Each element's outermost article.
+        outer = [-1] * len(page.names)
+        for element in range(1, len(outer)):
+            outer[element] = outer[page.parents[element]]
+            if outer[element] < 0 and element in articles:
+                outer[element] = element
+        if any(outer[element] >= 0 for element in lines):
+            break
+    inner = [(len(text), outer[element]) for text, _, element in page.lines if outer[element] >= 0]
+    least = 0.5 if inner else HELD
+    weights = inner or [(len(text), element) for text, _, element in page.lines]
+    held = [0] * len(outer)
+    for n, element in weights:
+        while element >= 0:
+            held[element] += n
+            element = page.parents[element]
+    dropped = [False] * len(outer)
+    for element in range(1, len(outer)):
+        dropped[element] = dropped[page.parents[element]] or (
+            element in page.marked and element not in named and held[element] <= least * held[0])
+    return [line for line in page.lines if not dropped[line[2]]]
+
+
 def smoothed(ratios: np.ndarray) -> np.ndarray:
     """A Gaussian mean over the neighbouring lines."""
     reach = np.arange(-3, 4)
@@ -110,6 +148,7 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     page.end_line()
+    page.lines = article_lines(page)
     if not page.lines:
         return ""
     ratio = smoothed(np.array([len(text) / max(tags, 1) for text, tags, _ in page.lines]))

@@ -75,6 +75,16 @@ def test_page_text_has_all_parts_of_an_article_without_its_own_element():
     assert main_text(f"<body><div><p>Few words.</p><ul>{items}</ul></div></body>") == "\n".join(["Few words.", *[LONG] * 8])
 
 
+def test_page_text_keeps_articles_and_headings_with_telling_names():
+    article = f"<article><h2 id=related-work>Related work</h2><p id=search-trees>{LONG}<p>{LONG}<div class=ad>Buy this</div></article>"
+    side = f"<div class=sidebar><p>{LONG[:40]}</div><div id=comments><article class=comment-body comments><p>{LONG * 4}</article></div>"
+    text = f"Related work\n{LONG}\n{LONG}"
+    for name in ("layout has-sidebar", "layout sidebar left", "no-menu"):
+        assert main_text(f"<body><div class='{name}'>{article}{side}</div></body>") == text
+        assert main_text(f"<body><div class='{name}'>{article.replace('article', 'div')}</div></body>") == text
+    assert main_text(f"<body>{article.replace('<article', '<article class=comments-open')}<div><p>{LONG}</div></body>").startswith(text)
+
+
 def test_quotes_give_the_order_of_replies(spark):
     rows = [("m", 1, "Shall we bake?"), ("m", 2, "> Shall we  bake?\nYes, bread."), ("m", 3, "> shall we bake?\nNo."),
             ("m", 4, ">> Shall we bake?\n> Yes, bread.\nWith salt."), ("m", 4, ">> Shall we bake?\n> Yes, bread.\nWith salt."),
