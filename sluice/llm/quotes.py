@@ -1,8 +1,8 @@
 """Conversations from messages that quote each other.
 
 Lines that begin with '>' are quotations, one level for each '>'. Every quoted
-line is normalised, hashed and joined to the message it was written in, which
-makes that message the parent. Following parents gives the order of replies;
+line is normalised, hashed and looked up in the messages before; the one it was
+last written in is the parent. Following parents gives the order of replies;
 the text is then free of quotations. Everything runs as DataFrame operations.
 """
 
@@ -25,28 +25,57 @@ def _split(text: str) -> Column:
 
 
 def _passages(text: str) -> Column:
-    """(level, passage) for each line that holds words; a passage is the hash of the normalised line."""
+    """(level, passage) for each line that holds words, and for each two such lines of one level in a row.
+
+    A passage is the hash of the normalised text. Two lines tell messages apart that share a greeting.
+    """
     plain = F.transform(_split(text), lambda x: F.struct(
         F.length(F.regexp_replace(F.regexp_extract(x, MARKS, 1), r"\s", "")).alias("level"),
         F.trim(F.regexp_replace(F.lower(F.regexp_replace(x, MARKS, "")), r"\s+", " ")).alias("plain")))
-    return F.transform(F.filter(plain, lambda x: x["plain"] != ""), lambda x: F.struct(
+    lines = F.transform(F.filter(plain, lambda x: x["plain"] != ""), lambda x: F.struct(
         x["level"].alias("level"), F.xxhash64(x["plain"], F.reverse(x["plain"])).alias("passage")))
+    next_line = lambda x: F.struct(x["a"]["level"].alias("level"), F.xxhash64(x["a"]["passage"], x["b"]["passage"]).alias("passage"))
+    return F.transform(F.array(lines), lambda all_: F.concat(all_, F.transform(F.filter(
+        F.arrays_zip(all_.alias("a"), F.slice(all_, 2, F.greatest(F.size(all_), F.lit(1))).alias("b")),
+        lambda x: x["a"]["level"] == x["b"]["level"]), next_line)))[0]
+
+
+def _in_ranges(rows: DataFrame, *columns: str) -> DataFrame:
+    """``rows`` in ranges of ``columns``, with the number of each range as ``_part``: a large group is cut into several."""
+    return materialize(rows.repartitionByRange(*columns).withColumn("_part", F.spark_partition_id()), "ranges")
+
+
+def _sources(lines: DataFrame) -> DataFrame:
+    """Quoted ``lines`` with ``source``, the latest earlier message of the scope that has the passage as its own."""
+    written = F.col("level") == 0
+    lines = _in_ranges(lines.where("_order is not null").withColumn("_written", written),
+                       "_scope", "passage", "_order", "_written", "_key")
+    lines = lines.withColumn("_own", F.when(F.col("_written"), F.struct("_order", "_key")))
+    # Of equal order, quoted lines come first, so that only earlier messages are found.
+    before = Window.partitionBy("_part", "_scope", "passage").orderBy("_order", "_written", "_key").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    # Only the first passage of a range can have begun in an earlier one; each range is one row here.
+    ends = lines.groupBy("_part").agg(F.min(F.struct("_scope", "passage")).alias("first"),
+                                      F.max(F.struct("_scope", "passage", "_own")).alias("last"))
+    ends = materialize(ends, "range-ends")
+    earlier = ends.select(F.col("_part").alias("_from"), "last.*")
+    carried = ends.select("_part", "first.*").join(F.broadcast(earlier), ["_scope", "passage"]).where("_from < _part").groupBy(
+        "_part", "_scope", "passage").agg(F.max("_own").alias("_carried"))
+    return (lines.withColumn("_last", F.last("_own", ignorenulls=True).over(before)).where("level > 0")
+            .join(F.broadcast(carried), ["_part", "_scope", "passage"], "left")
+            .select("_key", "level", F.coalesce("_last", "_carried").alias("source")).where("source is not null"))
 
 
 def parents(messages: DataFrame) -> DataFrame:
     """(key, parent): for each reply the message that it quotes.
 
-    A passage belongs to the first message of its scope that has it as its own
-    line. The parent is found by the least nested level that leads anywhere,
-    there by the most lines, then the latest message. Repeated messages add to
+    A passage belongs to the latest earlier message of its scope that has it as
+    its own. The parent is found by the least nested level that leads anywhere,
+    there by the most passages, then the latest message. Repeated messages add to
     all their votes alike, so they change nothing.
     """
     lines = messages.select("_key", "_scope", "_order", F.inline("_passages"))
-    written = lines.where("level = 0").groupBy("_scope", "passage").agg(
-        F.min(F.struct("_order", "_key")).alias("source"))
-    linked = lines.where("level > 0").join(written, ["_scope", "passage"]).where(
-        (F.col("source._order") < F.col("_order")) & (F.col("source._key") != F.col("_key")))
-    votes = linked.groupBy("_key", "level", "source").agg(F.count("*").alias("n"))
+    votes = _sources(lines).groupBy("_key", "level", "source").agg(F.count("*").alias("n"))
     return votes.groupBy("_key").agg(F.max(F.struct(
         -F.col("level"), "n", F.col("source._order").alias("order"), F.col("source._key").alias("key")))["key"].alias("parent"))
 

@@ -1,6 +1,7 @@
 """Vector search, page texts and conversations. All inputs are made up for the tests."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from sluice.llm.pages import extract, main_text
@@ -97,3 +98,22 @@ def test_quotes_give_the_order_of_replies(spark):
     assert all(r.parent_order is None and r.position == 1 for r in got if r.sent >= 5)
     assert len({r.thread for r in got}) == 4
     assert conversations(mail.limit(0), ["box"], "sent", "body").collect() == []
+
+
+@pytest.fixture
+def many_ranges(spark):
+    """Small tables are cut into as many ranges as large ones."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    yield
+    spark.conf.set(name, before)
+
+
+def test_quotes_lead_to_the_latest_message_with_their_lines(spark, many_ranges):
+    # An invented chat in which the same short answers come again and again.
+    rows = [(i, "Yes." if i % 3 == 1 else f"> Yes.\nAnd {i}?") for i in range(1, 301)]
+    rows += [(301, "Hello\nIs it warm?"), (302, "Hello\nIs it cold?"), (303, "> Hello\n> Is it warm?\nIt is.")]
+    got = conversations(spark.createDataFrame(rows, "sent int, text string").repartition(7), [], "sent").collect()
+    assert {r.sent: r.parent_order for r in got} == {
+        i: None if i % 3 == 1 else i - (i - 1) % 3 for i in range(1, 301)} | {301: None, 302: None, 303: 301}
