@@ -96,6 +96,18 @@ def _depths(links: DataFrame) -> DataFrame:
     return state.drop("found")
 
 
+def _positions(messages: DataFrame) -> DataFrame:
+    """``messages`` with their place in the conversation; each range of a large one is numbered by itself."""
+    ranges = _in_ranges(messages, "root", "depth", "_order", "_key")
+    # Only the first conversation of a range can have begun in an earlier one.
+    first = ranges.groupBy("_part").agg(F.min("root").alias("root"))
+    counts = ranges.groupBy(F.col("_part").alias("_from"), "root").agg(F.count("*").alias("n"))
+    ahead = counts.join(F.broadcast(first), "root").where("_from < _part").groupBy("_part", "root").agg(F.sum("n").alias("_ahead"))
+    within = F.row_number().over(Window.partitionBy("_part", "root").orderBy("depth", "_order", "_key"))
+    return ranges.withColumn("position", within).join(F.broadcast(ahead), ["_part", "root"], "left").withColumn(
+        "position", (F.col("position") + F.coalesce("_ahead", F.lit(0))).cast("int")).drop("_part", "_ahead")
+
+
 def conversations(messages: DataFrame, scope: list[str], order_col: str, text_col: str = "text") -> DataFrame:
     """``messages`` as conversations: where each stands, what it replies to, and its text without quotes.
 
@@ -117,9 +129,8 @@ def conversations(messages: DataFrame, scope: list[str], order_col: str, text_co
         "_order": F.col(order_col), "_passages": _passages(text_col), "own_text": F.trim(F.array_join(own, "\n"))})
         .drop(text_col, *added), "messages")
     links = materialize(read.select("_key", "_order").distinct().join(parents(read), "_key", "left"), "replies")
-    place = Window.partitionBy("root").orderBy("depth", "_order", "_key")
     placed = materialize(
-        links.join(_depths(links), "_key").withColumn("position", F.row_number().over(place))
+        _positions(links.join(_depths(links), "_key"))
         .join(links.select(F.col("_key").alias("parent"), F.col("_order").alias("parent_order")), "parent", "left")
         .select("_key", "parent_order", F.col("root").alias("thread"), "depth", "position"), "reply-places")
     return read.drop("_scope", "_order", "_passages").join(placed, "_key").drop("_key")

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sluice.llm.pages import extract, main_text
-from sluice.llm.quotes import conversations
+from sluice.llm.quotes import _positions, conversations
 from sluice.llm.top_k import top_k
 from sluice.llm.vector_copies import vector_copies
 
@@ -117,3 +117,14 @@ def test_quotes_lead_to_the_latest_message_with_their_lines(spark, many_ranges):
     got = conversations(spark.createDataFrame(rows, "sent int, text string").repartition(7), [], "sent").collect()
     assert {r.sent: r.parent_order for r in got} == {
         i: None if i % 3 == 1 else i - (i - 1) % 3 for i in range(1, 301)} | {301: None, 302: None, 303: 301}
+
+
+def test_a_large_conversation_is_numbered_in_several_ranges(spark, many_ranges):
+    rows = [(i * 7919 % 1000, i, 5 if i < 900 else i, i % 3) for i in range(1000)]
+    placed = _positions(spark.createDataFrame(rows, "_key long, _order int, root long, depth int"))
+    assert "windowspecdefinition(_part" in placed._jdf.queryExecution().toString()
+    got = placed.collect()
+    large = sorted((r for r in got if r.root == 5), key=lambda r: r.position)
+    assert [r.position for r in large] == list(range(1, 901))
+    assert [r._order for r in large] == sorted(range(900), key=lambda i: (i % 3, i))
+    assert all(r.position == 1 for r in got if r.root != 5)
