@@ -9,10 +9,11 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import bpe, class_lm, ngram_join, packing, pages, quality, top_k, toxicity, vector_copies
+from sluice.llm import (
+    bpe, class_lm, manifest, ngram_join, packing, pages, pieces, quality, repeats, top_k, toxicity, vector_copies)
 from sluice.sources.tables import read_table
 
 
@@ -111,3 +112,48 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def without_junk(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that the quality classifier keeps."""
     return _with_quality(spark, docs, folder).where("quality.kept").drop("quality")
+
+
+def repetitions(docs: DataFrame) -> DataFrame:
+    """Each document's passages that repeat themselves: their number, the one repeated most, and digests.
+
+    ``runs_sha256`` covers a line ``start,length,period`` for each, and
+    ``collapsed_sha256`` the text without the repetitions.
+    """
+    found = docs.select("doc_id", repeats.repeats(F.col("text")).alias("found")).select("doc_id", "found.*")
+    # Greatest length over period; then the smallest start and period.
+    most = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"] / r["period"], -r["start"], -r["period"], r["length"].alias("length"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("most.col2")).alias("start"), "most.length",
+        (-F.col("most.col3")).alias("period"), F.expr("1000 * most.length div -most.col3").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def piece_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count of each document under a SentencePiece model, and digests of its ids and their text."""
+    encode, decode = pieces.codec(spark, _tokenizer_file("piece_bpe_32k.model").read_bytes(), end_id=2)
+    ids = read_table(spark, folder, "documents").select("doc_id", encode(F.col("text")).alias("ids"))
+    return ids.withColumn("decoded", decode(F.col("ids"))).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+FIELDS = ["doc_id", "source", "lang", "n_chars", "text"]
+
+
+def verified_documents(docs: DataFrame, now: dict[str, Column]) -> DataFrame:
+    """Each document's place in the manifest of ``docs``, and whether it still leads to the root.
+
+    ``now`` gives the present value of fields that may have changed since the
+    manifest was made; the root is folded from the row as it is now.
+    """
+    leaves = docs.select("doc_id", "lang", manifest.digest(*map(F.col, FIELDS)).alias("leaf"),
+                         manifest.digest(*[now.get(f, F.col(f)) for f in FIELDS]).alias("found"))
+    proven = manifest.manifest(leaves, "lang", "doc_id")
+    root = manifest.folded(F.col("found"), F.col("proof"))
+    return proven.withColumn("folded_root", root).select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(manifest.siblings(F.col("proof")), 256).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
