@@ -4,7 +4,8 @@ Every job keeps its checkpoints under a fresh folder below the session's
 checkpoint root and returns its final output read back. Keyed detectors use
 ``OrderedReplay`` (keyed list and value state, event-time timers); windowed
 jobs use Spark's own windowed aggregation in append mode. The lateness rule
-is applied exactly, per row, by the first stage (``replay.drop_late``).
+is applied exactly, per row, by the first stage (``replay.drop_late``). Jobs with
+``**lasting`` pass ``root``, ``final``, ``max_files`` and ``idle_ms`` on to ``keyed_stream``.
 """
 
 from __future__ import annotations
@@ -47,43 +48,39 @@ def _sink(df: DataFrame, path: str, checkpoint: str, mode: str = "append"):
 
 def keyed_stream(spark: SparkSession, folder: str, table: str, name: str, key: str, t: str,
                  seq: str, cols: list[str], unit_ms: int, delay_ms: int, handler,
-                 out_schema: str, sentinel, keep: Column | None = None) -> DataFrame:
+                 out_schema: str, sentinel, keep: Column | None = None, root: str | None = None,
+                 final: bool = True, max_files: int | None = None, idle_ms: int | None = None) -> DataFrame:
     """Run an event handler per key over a table read as a stream.
 
     Stage one drops late rows; stage two replays each key's kept rows in
-    ``(t, seq)`` order through ``handler``. Stage two is started twice from
-    its checkpoint: for the data, and for a control row that moves the
-    watermark past every pending timer (Spark then runs the batch that fires
-    them before the run ends). ``keep`` filters rows after the
+    ``(t, seq)`` order through ``handler``. ``keep`` filters rows after the
     lateness rule (rows it removes still count for lateness).
+
+    With a lasting ``root`` a later run goes on where this one stopped; it is given
+    ``final=False`` while more input is to come. ``final`` adds a control row
+    that moves the watermark past every pending row and timer, and closes the stream.
+    A key without rows for ``idle_ms`` is forgotten.
     """
     _use_rocksdb(spark)
-    root = scratch_path(spark, name)
+    root = root or scratch_path(spark, name)
     staging, out = f"{root}/staged", f"{root}/out"
-    src = table_stream(spark, folder, table).filter(F.col(t).isNotNull()).select(*cols)
+    src = table_stream(spark, folder, table, max_files).filter(F.col(t).isNotNull()).select(*cols)
     run(drop_late(src, seq, lambda b: F.col(t) * F.lit(unit_ms), delay_ms, staging, f"{root}/late"))
-    staged_schema = StructType(src.schema.fields + [StructType.fromDDL("_t_ms long").fields[0]])
-    row_schema = src.schema
+    staged_schema = StructType(src.schema.fields + StructType.fromDDL("_t_ms long, final_ms long").fields)
+    if final:
+        flush(spark, staging, staged_schema, key, sentinel, t, FLUSH_TIME_MS // unit_ms, "end")
+    s = staged_stream(spark, staging, staged_schema)
+    if keep is not None:
+        s = s.filter(keep | (F.col(key) == F.lit(sentinel)))
+    s = s.withColumn("_et", F.timestamp_millis("_t_ms")).withWatermark("_et", f"{delay_ms + 1} milliseconds")
     out_struct = StructType.fromDDL(out_schema)
-
-    def stage_two():
-        s = staged_stream(spark, staging, staged_schema)
-        if keep is not None:
-            s = s.filter(keep | (F.col(key) == F.lit(sentinel)))
-        s = (s.withColumn("_et", F.timestamp_millis("_t_ms"))
-             .withWatermark("_et", f"{delay_ms + 1} milliseconds"))
-        proc = OrderedReplay(handler, row_schema, t, seq, unit_ms, out_struct.fieldNames(), sentinel)
-        res = s.select(*cols).groupBy(key).transformWithStateInPandas(
-            proc, out_struct, "Append", "EventTime")
-        return _sink(res, out, f"{root}/state")()
-
-    run(stage_two)
-    flush(spark, staging, staged_schema, key, sentinel, t, FLUSH_TIME_MS // unit_ms, "end")
-    run(stage_two)
+    replay = OrderedReplay(handler, src.schema, t, seq, unit_ms, out_struct.fieldNames(), sentinel, idle_ms)
+    run(_sink(s.select(*cols, "final_ms").groupBy(key).transformWithStateInPandas(
+        replay, out_struct, "Append", "EventTime"), out, f"{root}/state"))
     return spark.read.schema(out_struct).parquet(out)
 
 
-def login_failure_burst_stream(spark: SparkSession, folder: str) -> DataFrame:
+def login_failure_burst_stream(spark: SparkSession, folder: str, **lasting) -> DataFrame:
     """Failure bursts with keyed list state and timers, 1-hour watermark delay."""
     cols = ["user_id", "login_seq", "ip", "event_type", "event_time"]
     h = FailureBurst("event_time", lambda r: r["event_type"] == login_jobs.FAIL,
@@ -91,10 +88,10 @@ def login_failure_burst_stream(spark: SparkSession, folder: str) -> DataFrame:
     return keyed_stream(spark, folder, "login_events", "login-bursts", "user_id", "event_time",
                         "login_seq", cols, 1000, HOUR_MS, h,
                         "user_id long, login_seq long, ip string, event_time long, fired_at long",
-                        LONG_SENTINEL)
+                        LONG_SENTINEL, **lasting)
 
 
-def login_fail_fail_match_stream(spark: SparkSession, folder: str) -> DataFrame:
+def login_fail_fail_match_stream(spark: SparkSession, folder: str, **lasting) -> DataFrame:
     """Consecutive failures per user from keyed last-event state, 1-hour watermark delay."""
     cols = ["user_id", "login_seq", "event_type", "event_time"]
     h = ConsecutivePair("event_time", "login_seq", lambda r: r["event_type"] == login_jobs.FAIL,
@@ -102,33 +99,33 @@ def login_fail_fail_match_stream(spark: SparkSession, folder: str) -> DataFrame:
     return keyed_stream(spark, folder, "login_events", "login-pairs", "user_id", "event_time",
                         "login_seq", cols, 1000, HOUR_MS, h,
                         "user_id long, first_seq long, second_seq long, first_time long, "
-                        "second_time long, warning_msg string", LONG_SENTINEL)
+                        "second_time long, warning_msg string", LONG_SENTINEL, **lasting)
 
 
-def sensor_value_jump_stream(spark: SparkSession, folder: str) -> DataFrame:
+def sensor_value_jump_stream(spark: SparkSession, folder: str, **lasting) -> DataFrame:
     """Jump alerts from per-sensor value state, 1-hour watermark delay."""
     cols = ["sensor_id", "reading_seq", "reading_time", "temperature"]
     h = ValueJump("reading_time", "reading_seq", "temperature", sensor_jobs.JUMP_THRESHOLD)
     return keyed_stream(spark, folder, "sensor_readings", "sensor-jumps", "sensor_id",
                         "reading_time", "reading_seq", cols, 1000, HOUR_MS, h,
                         "sensor_id string, reading_seq long, temperature double, diff double",
-                        STRING_SENTINEL, keep=F.col("temperature").isNotNull())
+                        STRING_SENTINEL, keep=F.col("temperature").isNotNull(), **lasting)
 
 
-def sensor_sustained_rise_stream(spark: SparkSession, folder: str) -> DataFrame:
+def sensor_sustained_rise_stream(spark: SparkSession, folder: str, **lasting) -> DataFrame:
     """Sustained-rise alerts from value state and event-time timers, 1-hour delay."""
-    return sensor_sustained_rise_stream_checked(spark, folder).select("sensor_id", "armed_seq", "deadline")
+    return sensor_sustained_rise_stream_checked(spark, folder, **lasting).select("sensor_id", "armed_seq", "deadline")
 
 
-def sensor_sustained_rise_stream_checked(spark: SparkSession, folder: str) -> DataFrame:
+def sensor_sustained_rise_stream_checked(spark: SparkSession, folder: str, **lasting) -> DataFrame:
     """Sustained-rise alerts with the two temperatures that set the timer."""
     cols = ["sensor_id", "reading_seq", "reading_time", "temperature"]
     h = SustainedRise("reading_time", "reading_seq", "temperature", sensor_jobs.RISE_HORIZON_SECONDS)
     return keyed_stream(spark, folder, "sensor_readings", "sensor-rises", "sensor_id",
                         "reading_time", "reading_seq", cols, 1000, HOUR_MS, h,
                         "sensor_id string, armed_seq long, deadline long, previous_temperature double, "
-                        "temperature double", STRING_SENTINEL, keep=F.col("temperature").isNotNull()
-                        ).select("sensor_id", "armed_seq", "deadline", "previous_temperature", "temperature")
+                        "temperature double", STRING_SENTINEL, keep=F.col("temperature").isNotNull(),
+                        **lasting).select("sensor_id", "armed_seq", "deadline", "previous_temperature", "temperature")
 
 
 def windowed_stream(spark: SparkSession, name: str, src: DataFrame, order, t_ms: Column,
@@ -283,7 +280,7 @@ def device_rise_warnings_stream(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
-def keyed_process_custom(spark: SparkSession, folder: str) -> DataFrame:
+def keyed_process_custom(spark: SparkSession, folder: str, **lasting) -> DataFrame:
     """A custom per-user handler on the keyed-process runner: a success after
     three or more failures, none more than 10 minutes after the previous one,
     raises a compromise alert (value and list state, an event-time timer,
@@ -295,7 +292,7 @@ def keyed_process_custom(spark: SparkSession, folder: str) -> DataFrame:
     return keyed_stream(spark, folder, "login_events", "login-compromise", "user_id", "event_time",
                         "login_seq", cols, 1000, HOUR_MS, h,
                         "user_id long, success_seq long, success_time long, fails long, "
-                        "first_fail_time long", LONG_SENTINEL)
+                        "first_fail_time long", LONG_SENTINEL, **lasting)
 
 
 def _topic_log_stream(spark: SparkSession, folder: str, topic: str | None = None,

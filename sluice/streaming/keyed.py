@@ -1,24 +1,26 @@
 """Keyed event-time processing on ``transformWithStateInPandas``.
 
-Spark hands a key's rows of a micro-batch to the processor in no particular
-order, and before timers that are already due. ``OrderedReplay`` therefore
-buffers rows in list state and, each time the watermark moves, replays the
-rows it has passed in ``(t, seq)`` order, interleaved with the handler's own
-timers: a timer with deadline ``d`` fires after the key's rows with
-``t <= d`` and before any later row. Handlers keep their state as a small
-JSON document in value state, and exact deadlines there; Spark timers only
-wake the key up.
-
-Why the replay is safe: the lateness stage in front (``replay.drop_late``)
-keeps a row only if it is at most ``delay`` behind every earlier-arriving
-row, and this stage runs its watermark ``delay + 1 ms`` behind the greatest
-time seen. So every row still to come is later than the current watermark,
-rows at or before it are final, and timers before it may fire.
+``OrderedReplay`` hands a key's rows to an ``EventHandler`` in ``(t, seq)`` order,
+interleaved with the handler's own timers: a timer with deadline ``d`` fires
+after the key's rows with ``t <= d`` and before any later row.
+
+The lateness stage in front (``replay.drop_late``) keeps a row only if it is at
+most ``delay`` behind every earlier-arriving row. It gives each row, as
+``final_ms``, the time that no later row can lie before. Rows up to there are handled
+at once; the others wait in map state, one entry per slice of time, and a call
+reads only the slices that have fallen due. So neither a call nor the state grows
+with a key's history. Spark's own timers wake up keys that get no more rows; its
+watermark must trail the greatest time seen by more than ``delay``.
+
+A key's remaining state is one JSON document: the handler's state and the slices
+that hold rows.
 """
 
 from __future__ import annotations
 
 import json
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
@@ -48,72 +50,113 @@ class EventHandler:
 
 
 class OrderedReplay(StatefulProcessor):
-    """Runs an ``EventHandler`` per key in event-time order (see module doc)."""
-
-    def __init__(self, handler: EventHandler, row_schema: StructType, t: str, seq: str,
-                 unit_ms: int, output_columns: Sequence[str], sentinel=None):
-        self.handler = handler
-        self.row_schema = row_schema
-        self.names = row_schema.fieldNames()
-        self.t, self.seq = t, seq
-        self.unit_ms = unit_ms
-        self.output_columns = list(output_columns)
-        self.sentinel = sentinel
+    """Runs an ``EventHandler`` per key in event-time order (see module doc).
+
+    Columns of the rows are numbers, texts and booleans. With ``idle_ms``, a key
+    whose last row lies that far behind the watermark is forgotten, once it has no
+    timer left; its next row is then its first.
+    """
+
+    def __init__(self, handler: EventHandler, row_schema: StructType, t: str, seq: str, unit_ms: int,
+                 output_columns: Sequence[str], sentinel=None, idle_ms: int | None = None,
+                 slice_ms: int = 3_600_000, held_rows: int = 100_000):
+        self.handler, self.names = handler, row_schema.fieldNames()
+        self.at, self.seq_at = self.names.index(t), self.names.index(seq)
+        self.unit_ms, self.slice_ms, self.idle_ms, self.held_rows = unit_ms, slice_ms, idle_ms, held_rows
+        self.output_columns, self.sentinel = list(output_columns), sentinel
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.buffer = handle.getListState("buffer", self.row_schema)
+        self.waiting = handle.getMapState("waiting", "slice long, part long", "rows string")
         self.state = handle.getValueState("state", "doc string")
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        fresh = []
-        for pdf in rows:
-            fresh.extend(pdf[self.names].itertuples(index=False, name=None))
         if self.sentinel is not None and key[0] == self.sentinel:
+            for _ in rows:
+                pass
             return
-        if fresh:
-            self.buffer.appendList(fresh)
-        yield from self._drain(key, timerValues.getCurrentWatermarkInMs())
+        doc, final, fresh, held = self._load(), timerValues.getCurrentWatermarkInMs(), defaultdict(list), 0
+        for pdf in rows:
+            final = max(final, int(pdf["final_ms"].max()))
+            for row in pdf[self.names].itertuples(index=False, name=None):
+                fresh[row[self.at] * self.unit_ms // self.slice_ms].append(row)
+            held += len(pdf)
+            if held > self.held_rows:
+                self._store(doc, fresh)
+                held = 0
+        yield from self._advance(key, doc, fresh, final)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        if self.sentinel is not None and key[0] == self.sentinel:
-            return
-        yield from self._drain(key, timerValues.getCurrentWatermarkInMs())
-
-    def _drain(self, key, watermark_ms: int) -> Iterator[pd.DataFrame]:
-        h = self.handler
-        rows = [dict(zip(self.names, r)) for r in self.buffer.get()] if self.buffer.exists() else []
-        st = json.loads(self.state.get()[0]) if self.state.exists() else h.start()
-        rows.sort(key=lambda r: (r[self.t], r[self.seq]))
-        out: list[tuple] = []
-        k = key[0] if len(key) == 1 else key
-        ready = [r for r in rows if r[self.t] * self.unit_ms <= watermark_ms]
-        rest = rows[len(ready):]
-        for r in ready:
-            self._fire(k, st, lambda d: d < r[self.t], out)
-            h.on_row(k, st, r, out.append)
-        self._fire(k, st, lambda d: d * self.unit_ms < watermark_ms, out)
-        if ready:
-            if rest:
-                self.buffer.put([tuple(r[n] for n in self.names) for r in rest])
-            else:
-                self.buffer.clear()
-        self.state.update((json.dumps(st),))
-        for old in list(self.handle.listTimers()):
-            self.handle.deleteTimer(old)
-        wake = [r[self.t] * self.unit_ms for r in rest[:1]]
-        wake += [d * self.unit_ms + 1 for d in h.timers(st)]
-        if wake:
-            self.handle.registerTimer(int(min(wake)))
+        doc = self._load()
+        doc["wake"] = None
+        yield from self._advance(key, doc, defaultdict(list), timerValues.getCurrentWatermarkInMs())
+
+    def _load(self) -> dict:
+        found = self.state.get()
+        return json.loads(found[0]) if found else {"state": self.handler.start(), "parts": {}, "wake": None, "last": None}
+
+    def _store(self, doc: dict, fresh: dict[int, list]) -> None:
+        """Move rows to the state, as one more part of each slice."""
+        for number, rows in fresh.items():
+            part = doc["parts"].get(str(number), 0)
+            self.waiting.updateValue((number, part), (json.dumps(rows),))
+            doc["parts"][str(number)] = part + 1
+        fresh.clear()
+
+    def _take(self, doc: dict, number: int) -> list:
+        """The rows of a slice, which leave the state."""
+        rows = []
+        for part in range(doc["parts"].pop(str(number), 0)):
+            rows += json.loads(self.waiting.getValue((number, part))[0])
+            self.waiting.removeKey((number, part))
+        return rows
+
+    def _advance(self, key, doc: dict, fresh: dict[int, list], final: int) -> Iterator[pd.DataFrame]:
+        """Handle everything up to ``final`` slice by slice, and keep the rest."""
+        k, state, out = key[0] if len(key) == 1 else key, doc["state"], []
+        for number in sorted({*fresh, *map(int, doc["parts"])}):
+            if number * self.slice_ms > final:
+                break
+            rows = sorted(fresh.pop(number, []) + self._take(doc, number), key=lambda r: (r[self.at], r[self.seq_at]))
+            due = bisect_right(rows, final, key=lambda r: r[self.at] * self.unit_ms)
+            for row in rows[:due]:
+                self._fire(k, state, lambda d: d < row[self.at], out)
+                self.handler.on_row(k, state, dict(zip(self.names, row)), out.append)
+                doc["last"] = row[self.at]
+            if due < len(rows):
+                fresh[number] = rows[due:]
+            if out:
+                yield pd.DataFrame(out, columns=self.output_columns)
+                out = []
+        self._fire(k, state, lambda d: d * self.unit_ms < final, out)
         if out:
             yield pd.DataFrame(out, columns=self.output_columns)
-
-    def _fire(self, k, st: dict, due: Callable[[int], bool], out: list) -> None:
-        while True:
-            pending = [d for d in self.handler.timers(st) if due(d)]
-            if not pending:
+        first = min((r[self.at] * self.unit_ms for rows in fresh.values() for r in rows), default=None)
+        self._store(doc, fresh)
+        self._save(doc, first, final)
+
+    def _save(self, doc: dict, first: int | None, final: int) -> None:
+        """Write the state, and have Spark call again when a row, a timer or the idle time falls due."""
+        wakes = [d * self.unit_ms + 1 for d in self.handler.timers(doc["state"])]
+        wakes += [first] if first is not None else [int(n) * self.slice_ms for n in doc["parts"]]
+        if self.idle_ms is not None and doc["last"] is not None:
+            forget = doc["last"] * self.unit_ms + self.idle_ms
+            if not wakes and forget < final:
+                self.state.clear()
                 return
-            self.handler.on_timer(k, st, min(pending), out.append)
+            wakes.append(forget + 1)
+        wake = min(wakes, default=None)
+        if wake != doc["wake"]:
+            if doc["wake"] is not None:
+                self.handle.deleteTimer(doc["wake"])
+            if wake is not None:
+                self.handle.registerTimer(wake)
+            doc["wake"] = wake
+        self.state.update((json.dumps(doc),))
+
+    def _fire(self, k, state: dict, due: Callable[[int], bool], out: list) -> None:
+        while pending := [d for d in self.handler.timers(state) if due(d)]:
+            self.handler.on_timer(k, state, min(pending), out.append)
 
     def close(self) -> None:
         pass

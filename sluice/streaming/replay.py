@@ -56,13 +56,15 @@ def drop_late(stream: DataFrame, order: str, t_ms: Callable[[DataFrame], object]
     one-row-per-batch ledger next to the staged rows, and each batch is
     written to its own folder, so a replayed batch overwrites itself.
     With ``marker``, only rows that it holds for count for ``M``. ``summary``
-    is applied to the kept rows of each batch before they are written.
+    is applied to the kept rows of each batch before they are written. They have
+    as ``final_ms`` the ``M - delay_ms`` that the next batch starts with.
     Returns a builder for the streaming query.
     """
     def kept(d: DataFrame) -> DataFrame:
         wm = F.col("_m") - F.lit(delay_ms)
         late = (late_when(F.col("_t_ms"), wm) if late_when else F.col("_t_ms") < wm)
-        return summary(d.filter(F.col("_m").isNull() | ~late).drop("_m", "_mark"))
+        return summary(d.filter(F.col("_m").isNull() | ~late).withColumn("final_ms", F.col("_top") - F.lit(delay_ms))
+                       .drop("_m", "_mark", "_top"))
 
     timed = stream.withColumn("_t_ms", t_ms(stream)).filter(F.col("_t_ms").isNotNull())
     if marker is None:
@@ -79,15 +81,16 @@ def order_breaks(stream: DataFrame, order: str, t: str, out: str, checkpoint: st
     A later run with the same folders goes on from where this one stopped.
     """
     def broken(d: DataFrame) -> DataFrame:
-        return d.filter(F.col(t) < F.col("_m")).withColumnRenamed("_m", "latest")
+        return d.filter(F.col(t) < F.col("_m")).withColumnRenamed("_m", "latest").drop("_top")
 
     return _against_latest(stream.filter(F.col(t).isNotNull()), order, t, broken, out, checkpoint, width)
 
 
 def _against_latest(stream: DataFrame, order: str, t: str, select: Callable[[DataFrame], DataFrame],
                     out: str, checkpoint: str, width: int) -> Callable[[], object]:
-    """Write what ``select`` makes of each micro-batch, whose rows have as ``_m`` the
-    greatest ``t`` of all rows before them; a ledger carries it between batches and runs."""
+    """Write what ``select`` makes of each micro-batch, whose rows have as ``_m`` the greatest
+    ``t`` of all rows before them and as ``_top`` that of all rows up to the end of the batch;
+    a ledger carries it between batches and runs."""
     ledger = f"{out}_ledger"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
@@ -102,9 +105,9 @@ def _against_latest(stream: DataFrame, order: str, t: str, select: Callable[[Dat
         base = batch.persist()
         top = base.agg(F.max(t)).first()[0]
         d = with_arrival_max(base, order, t, width, name="_m")
-        d = d.withColumn("_m", F.greatest("_m", F.lit(prev).cast("bigint")))
-        select(d).write.mode("overwrite").parquet(f"{out}/b{batch_id}")
         best = max([v for v in (prev, top) if v is not None], default=None)
+        d = d.withColumn("_m", F.greatest("_m", F.lit(prev).cast("bigint"))).withColumn("_top", F.lit(best).cast("bigint"))
+        select(d).write.mode("overwrite").parquet(f"{out}/b{batch_id}")
         spark.createDataFrame([(batch_id, best)], "batch long, m long").write.mode("overwrite") \
             .parquet(f"{ledger}/b={batch_id}")
         base.unpersist()
