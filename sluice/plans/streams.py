@@ -30,16 +30,11 @@ from sluice.streaming.patterns import RepeatTail
 from sluice.streaming.replay import (
     FLUSH_TIME_MS, drop_late, flush, order_breaks, run, staged_stream, table_stream)
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 HOUR_MS = 3_600_000
 STRING_SENTINEL = "\u0000flush"
 LONG_SENTINEL = -(1 << 63)
 
 
-def _use_rocksdb(spark: SparkSession) -> None:
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-
-
 def _sink(df: DataFrame, path: str, checkpoint: str, mode: str = "append"):
     return lambda: (df.writeStream.format("parquet").option("path", path)
                     .option("checkpointLocation", checkpoint).outputMode(mode)
@@ -61,7 +56,6 @@ def keyed_stream(spark: SparkSession, folder: str, table: str, name: str, key: s
     that moves the watermark past every pending row and timer, and closes the stream.
     A key without rows for ``idle_ms`` is forgotten.
     """
-    _use_rocksdb(spark)
     root = root or scratch_path(spark, name)
     staging, out = f"{root}/staged", f"{root}/out"
     src = table_stream(spark, folder, table, max_files).filter(F.col(t).isNotNull()).select(*cols)
@@ -197,7 +191,6 @@ def sensor_tumbling_window_stream_stats(spark: SparkSession, folder: str) -> Dat
 def _tick_stream(spark: SparkSession, folder: str, topic: str, fields) -> DataFrame:
     src = table_stream(spark, folder, "topic_records").filter(
         (F.col("topic") == topic) & F.col("value").isNotNull())
-    _use_rocksdb(spark)
     src = parse_delimited(first_per_offset(src), "value", ",", fields)
     return src.withColumn("log_ms", F.unix_millis("ts"))
 
@@ -241,7 +234,6 @@ def word_count_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def word_count_changelog_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Retract changelog of per-word counts from keyed counter state."""
-    _use_rocksdb(spark)
     root = scratch_path(spark, "word-changelog")
     words = table_stream(spark, folder, "text_lines").select(
         F.explode(split_tokens(F.col("line"))).alias("word"))
@@ -267,7 +259,6 @@ def device_rise_warnings_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Six-rise warnings as device files arrive, from the last five hits per
     device; warnings are written as text part files with a checkpoint, invalid
     lines to a quarantine."""
-    _use_rocksdb(spark)
     root = scratch_path(spark, "device-warnings")
     lines = device_jobs.parsed(table_stream(spark, folder, "device_lines"))
     run(_sink(lines.filter(~F.col("valid")).select("path", "line_no", "line"), f"{root}/quarantine", f"{root}/ck-quarantine"))
@@ -300,7 +291,6 @@ def _topic_log_stream(spark: SparkSession, folder: str, topic: str | None = None
     s = table_stream(spark, folder, "topic_records", max_files)
     if topic is not None:
         s = s.filter(F.col("topic") == F.lit(topic))
-    _use_rocksdb(spark)
     return first_per_offset(s)
 
 
@@ -341,7 +331,6 @@ def topic_resume_stream(spark: SparkSession, folder: str, max_files: int | None
 def device_warnings_topic_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Six-rise warnings published as messages keyed by device id to a
     file-backed topic, from the streaming pattern state; progress is checkpointed."""
-    _use_rocksdb(spark)
     root = scratch_path(spark, "device-topic")
     res = _device_warning_stream(spark, folder)
     msgs = res.select(F.lit("device_warnings").alias("topic"), "path", "line_no",
@@ -433,7 +422,6 @@ def login_new_address_alerts_stream(spark: SparkSession, folder: str, root: str
     A later run with the same ``root`` knows all earlier addresses and reads only
     what has arrived since.
     """
-    _use_rocksdb(spark)
     root = root or scratch_path(spark, "new-addresses")
     good = table_stream(spark, folder, "login_events", max_files).filter(
         (F.col("event_type") == "success") & F.col("ip").isNotNull())
@@ -452,7 +440,6 @@ def ragged_put_batches_stream(spark: SparkSession, folder: str, root: str | None
     with the same ``root``. A write that fails ends the query with its error; the
     next run repeats that micro-batch, and equal cell versions count once.
     """
-    _use_rocksdb(spark)
     root = root or scratch_path(spark, "put-batches")
     log = table_stream(spark, folder, "topic_records", max_files).filter(
         (F.col("topic") == "ragged") & (F.length("value") > 0))

@@ -1,37 +1,50 @@
 """File readers: text lines with their file and line number, CSV by position,
 literal rows, and a folder watched as a stream.
 
-Line numbers need a file's lines in order, which a split text scan does not
-keep, so each file is read whole (``wholetext``) and cut into lines in the
-task that read it; files are spread over tasks, so this suits many feed files
-of moderate size.
+Spark cuts a large file into splits that several tasks read, and knows where a split
+starts in bytes, not in lines. ``number_lines`` therefore counts the lines of each
+split and adds up the counts before it, so no task has to read a file whole.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sluice.session import scratch_path
+
 
 def _lines(files: DataFrame) -> DataFrame:
-    # A final newline ends the last line rather than starting an empty one.
-    body = F.regexp_replace("value", r"\n$", "")
-    return files.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.posexplode(F.split(body, "\n", -1)).alias("_i", "line")).select(
-        "path", (F.col("_i") + 1).cast("bigint").alias("line_no"), "line")
+    return files.select(F.col("_metadata.file_path").alias("path"),
+                        F.col("_metadata.file_block_start").alias("split"), F.col("value").alias("line"))
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """``path, line_no, line`` from lines with their ``path`` and ``split`` as they were read.
+
+    The lines are written once below the checkpoint folder, so that both the count
+    and the numbering see the same splits.
+    """
+    spark, staged = lines.sparkSession, scratch_path(lines.sparkSession, "lines")
+    # These ids rise along each split, as a task reads it from start to end.
+    lines.withColumn("at", F.monotonically_increasing_id()).write.parquet(staged)
+    lines = spark.read.schema("path string, split long, line string, at long").parquet(staged)
+    splits = lines.groupBy("path", "split").agg(F.min("at").alias("first"), F.count("*").alias("held"))
+    before = F.sum("held").over(Window.partitionBy("path").orderBy("split")) - F.col("held")
+    splits = splits.select("path", "split", (before - F.col("first") + 1).alias("shift"))
+    return lines.join(splits, ["path", "split"]).select("path", (F.col("at") + F.col("shift")).alias("line_no"), "line")
 
 
 def scan_lines(spark: SparkSession, path: str, recursive: bool = True,
                glob: str | None = None) -> DataFrame:
     """``path, line_no, line`` for every line of every file under ``path``
     (nested folders included when ``recursive``); carriage returns stay in the line."""
-    r = spark.read.option("recursiveFileLookup", recursive)
+    r = spark.read.option("recursiveFileLookup", recursive).option("lineSep", "\n")
     if glob:
         r = r.option("pathGlobFilter", glob)
-    return _lines(r.text(path, wholetext=True))
+    return number_lines(_lines(r.text(path)))
 
 
 def scan_text(spark: SparkSession, path: str) -> DataFrame:
@@ -41,14 +54,15 @@ def scan_text(spark: SparkSession, path: str) -> DataFrame:
 
 def watch_lines(spark: SparkSession, path: str, max_files: int | None = None,
                 glob: str | None = None) -> DataFrame:
-    """Stream the lines of each new file under ``path``; each file is read
-    once, when it first appears. The trigger interval sets the polling period."""
-    r = spark.readStream.option("recursiveFileLookup", True)
+    """Stream the lines of each new file under ``path``, as ``path, split, line``; each
+    file is read once, when it first appears, and wholly in one micro-batch, which
+    ``number_lines`` can number. The trigger interval sets the polling period."""
+    r = spark.readStream.option("recursiveFileLookup", True).option("lineSep", "\n")
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
     if glob:
         r = r.option("pathGlobFilter", glob)
-    return _lines(r.text(path, wholetext=True))
+    return _lines(r.text(path))
 
 
 def scan_csv(spark: SparkSession, path: str, schema: str, fields: Sequence[str],

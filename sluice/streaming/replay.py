@@ -12,6 +12,7 @@ every pending window and timer; the stateful stages ignore that key.
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,14 +37,49 @@ def table_stream(spark: SparkSession, folder: str, name: str,
     return r.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def state_on_disk():
+    """Queries started in here keep their state in RocksDB; the session's own setting returns afterwards."""
+    conf = SparkSession.active().conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        conf.set(STATE_STORE, before)
+
+
 def run(query_builder: Callable[[], object]) -> None:
     """Start a query with an ``availableNow`` trigger and wait for it to finish."""
-    q = query_builder()
-    q.awaitTermination()
+    with state_on_disk():
+        q = query_builder()
+        q.awaitTermination()
     if q.exception():
         raise q.exception()
 
 
+def run_until_idle(query_builder: Callable[[], object]) -> None:
+    """Run a query on the clock until its input is read and nothing is left in its state, then stop it.
+
+    For processing-time timers: they fire while the query runs, and hold state until then.
+    One idle batch may repeat the last of an earlier run, so the second one decides.
+    """
+    idle = set()
+    with state_on_disk():
+        q = query_builder()
+        try:
+            while len(idle) < 2 and not q.awaitTermination(0.5):
+                last = q.lastProgress
+                if last and not last["numInputRows"] and not any(s["numRowsTotal"] for s in last["stateOperators"]):
+                    idle.add(last["batchId"])
+        finally:
+            q.stop()
+
+
 def drop_late(stream: DataFrame, order: str, t_ms: Callable[[DataFrame], object], delay_ms: int,
               staging: str, checkpoint: str, late_when=None, width: int = 1 << 16, marker: Column | None = None,
               summary: Callable[[DataFrame], DataFrame] = lambda d: d) -> Callable[[], object]:

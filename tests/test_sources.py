@@ -1,7 +1,7 @@
 """File readers on files the test writes (contents made up for the test)."""
 
 from sluice.plans.devices import parsed
-from sluice.sources.files import scan_csv, scan_lines, sql_select, watch_lines
+from sluice.sources.files import number_lines, scan_csv, scan_lines, sql_select, watch_lines
 from sluice.streaming.replay import run
 
 
@@ -21,19 +21,35 @@ def test_scan_lines_numbers_lines_in_nested_folders(spark, tmp_path):
     assert sorted((r.device_id, r.temp_now) for r in valid) == [("dev_1", 2.0), ("dev_1", 3.0), ("dev_2", 4.0)]
 
 
-def test_watch_lines_reads_each_file_once(spark, tmp_path):
+def test_a_large_file_is_numbered_by_several_tasks(spark, tmp_path):
+    lines = {name: [f"{name} {'x' * (i * 37 % 90)} {i}" for i in range(1, n)] for name, n in (("a", 9000), ("b", 3), ("c", 4000))}
+    for name, text in lines.items():
+        write(tmp_path / "big" / name, "\n".join(text))
+    write(tmp_path / "big/empty", "")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    try:
+        assert spark.read.text(str(tmp_path / "big")).rdd.getNumPartitions() > 20
+        rows = scan_lines(spark, str(tmp_path / "big")).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted((r.path[-1], r.line_no, r.line) for r in rows) == [
+        (name, i, line) for name, text in lines.items() for i, line in enumerate(text, 1)]
+
+
+def test_watched_files_are_read_once_and_numbered(spark, tmp_path):
     write(tmp_path / "in/a/x.txt", "one\ntwo\n")
     s = watch_lines(spark, str(tmp_path / "in"))
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
 
     def start():
-        return (s.writeStream.format("parquet").option("path", out).option("checkpointLocation", ck)
-                .trigger(availableNow=True).start())
+        return (s.writeStream.foreachBatch(lambda batch, i: number_lines(batch).write.mode("append").parquet(out))
+                .option("checkpointLocation", ck).trigger(availableNow=True).start())
 
     run(start)
     write(tmp_path / "in/b/y.txt", "three\n")
     run(start)
-    assert sorted(r.line for r in spark.read.parquet(out).collect()) == ["one", "three", "two"]
+    assert sorted((r.line_no, r.line) for r in spark.read.parquet(out).collect()) == [(1, "one"), (1, "three"), (2, "two")]
 
 
 def test_scan_csv_and_sql(spark, tmp_path):
