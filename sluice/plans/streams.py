@@ -437,12 +437,11 @@ def ragged_put_batches_stream(spark: SparkSession, folder: str, root: str | None
     """Cells of ragged records, written to a cell table two records at a time.
 
     A last single record of a partition waits in the state, also for a later run
-    with the same ``root``. A write that fails ends the query with its error; the
+    with the same ``root``, and so do records that arrive before earlier ones. A write that fails ends the query with its error; the
     next run repeats that micro-batch, and equal cell versions count once.
     """
     root = root or scratch_path(spark, "put-batches")
-    log = table_stream(spark, folder, "topic_records", max_files).filter(
-        (F.col("topic") == "ragged") & (F.length("value") > 0))
+    log = table_stream(spark, folder, "topic_records", max_files).filter(F.col("topic") == "ragged")
     records = log.select("partition", "offset", "value", F.unix_millis("ts").alias("version"))
     full = records.groupBy("partition").transformWithStateInPandas(
         FullBatches("partition", "offset", ["value", "version"], 2),

@@ -44,9 +44,11 @@ class NewValues(StatefulProcessor):
 
 
 class FullBatches(StatefulProcessor):
-    """Rows of a key in batches of ``size`` by ``seq``; what does not fill a batch waits in the state.
+    """Rows of a log partition in batches of ``size``; what does not fill a batch waits in the state.
 
-    Rows arrive with rising ``seq``; one at or below the last that was taken is a repeat.
+    ``seq`` numbers all records of the partition from 0 without gaps. They may arrive in
+    any order and repeatedly: a record waits until all before it are there. Those
+    whose first column of ``columns`` is null or empty are passed over.
     """
 
     def __init__(self, key: str, seq: str, columns: list[str], size: int):
@@ -54,23 +56,30 @@ class FullBatches(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.waiting = handle.getListState("waiting", "seq long, value string, version long")
-        self.taken = handle.getValueState("taken", "n long, last long")
+        self.taken = handle.getValueState("taken", "n long, next long")
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         names = [self.seq, *self.columns]
-        n, last = self.taken.get() if self.taken.exists() else (0, -1)
-        fresh = pd.concat([pdf[names] for pdf in rows]).drop_duplicates(self.seq).sort_values(self.seq)
-        fresh = fresh[fresh[self.seq] > last]
+        n, following = self.taken.get() if self.taken.exists() else (0, 0)
+        fresh = pd.concat([pdf[names] for pdf in rows])
+        fresh = fresh[fresh[self.seq] >= following]
         if fresh.empty:
             return
         if self.waiting.exists():
             fresh = pd.concat([pd.DataFrame(list(self.waiting.get()), columns=names), fresh])
-        full = len(fresh) // self.size * self.size
-        rest = [(int(s), v, int(t)) for s, v, t in fresh[full:].itertuples(index=False, name=None)]
+        fresh = fresh.drop_duplicates(self.seq).sort_values(self.seq)
+        ahead = fresh[self.seq] >= following
+        gap = ahead & (fresh[self.seq] != following + ahead.cumsum() - 1)
+        ready, later = fresh[~gap], fresh[gap]
+        following += int((ahead & ~gap).sum())
+        ready = ready[ready[self.columns[0]].fillna("") != ""]
+        full = len(ready) // self.size * self.size
+        rest = [(int(s), v, int(t)) for s, v, t in pd.concat([ready[full:], later]).itertuples(index=False, name=None)]
         self.waiting.put(rest) if rest else self.waiting.clear()
-        self.taken.update((n + full, int(fresh[self.seq].iloc[-1])))
-        out = fresh[:full].assign(**{self.key: key[0], "batch_no": [(n + i) // self.size for i in range(full)]})
-        yield out[[self.key, "batch_no", *names]]
+        self.taken.update((n + full, following))
+        if full:
+            out = ready[:full].assign(**{self.key: key[0], "batch_no": [(n + i) // self.size for i in range(full)]})
+            yield out[[self.key, "batch_no", *names]]
 
     def close(self) -> None:
         pass

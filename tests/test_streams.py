@@ -40,3 +40,12 @@ def test_later_runs_go_on_where_earlier_ones_stopped(spark, sf0001, table, order
         got = getattr(streams, name)(spark, folder, root=root)
     a, b, only_stream, only_sql = diff(got, sf0001, expected_sql.load(name))
     assert a and (a, only_stream, only_sql) == (b, [], [])
+
+
+def test_put_batches_do_not_depend_on_the_order_of_files(spark, sf0001):
+    folder = scratch_path(spark, "shuffled")
+    # Files that each hold records from all over the log, read one at a time.
+    read_table(spark, sf0001, "topic_records").repartition(5).write.parquet(f"{folder}/topic_records.parquet")
+    got = streams.ragged_put_batches_stream(spark, folder, max_files=1)
+    a, b, only_stream, only_sql = diff(got, sf0001, expected_sql.load("ragged_put_batches_stream"))
+    assert a and (a, only_stream, only_sql) == (b, [], [])

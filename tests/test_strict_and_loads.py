@@ -76,3 +76,17 @@ def test_replace_and_upsert_by_key(spark):
     upsert_by_key(up, "u", ["id"])(rows([(1, "a", 10), (2, "c", 5)]), 0)
     upsert_by_key(up, "u", ["id"])(rows([(1, "b", 20)]), 1)
     assert sorted(tuple(r) for r in read_target(spark, up).collect()) == [(1, "b", 20), (2, "c", 5)]
+
+
+def test_long_text_is_stored_whole_and_repeats_once(spark):
+    url, text = default_url(spark, "test-long"), "made-up line, ü\n" * 10_000
+    batch = spark.createDataFrame([(0, 1, text), (0, 1, text), (0, 2, None)], "partition int, offset long, value string")
+    added = JdbcTarget(url, "long_added")
+    exactly_once_append(added, "a", ["partition", "offset"])(batch, 0)
+    assert sorted((r.offset, r.value) for r in read_target(spark, added).collect()) == [(1, text), (2, None)]
+    row = spark.createDataFrame([("k", text)], "name string, value string")
+    for table, write in (("long_replaced", replace_by_key), ("long_merged", upsert_by_key)):
+        target = JdbcTarget(url, table)
+        write(target, table, ["name"])(row.withColumn("value", F.lit("before")), 0)
+        write(target, table, ["name"])(row, 1)
+        assert [tuple(r) for r in read_target(spark, target).collect()] == [("k", text)]
