@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import sys
+from types import ModuleType
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,15 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def worker_cache() -> dict:
+    """A dictionary that a Python worker keeps from one task to the next.
+
+    Functions of this package travel to workers by value, so the globals of their own
+    modules start anew in each task.
+    """
+    return sys.modules.setdefault("sluice_worker_cache", ModuleType("sluice_worker_cache")).__dict__
+
+
 class Scratch:
     """Tables of one operator in a folder of their own, removed when its result is written."""
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sluice.llm.common import Scratch
+from sluice.llm.common import Scratch, worker_cache
 
 DIMENSIONS, BITS, HASHED = 4, 15, 1024
 CACHED_WORDS = 300_000
@@ -79,7 +79,10 @@ class WordEncoder:
 
     def _learn(self, words: list[str]) -> None:
         """Encode new words together, a thousand to a text, and cut the ids where words begin."""
-        stems = {w: w[:-1] for w in words if w[-1:] in MARKS and w[-2:-1].isalpha()}
+        # The letter counts as the tokenizer sees it: "İ" in lower case ends in a combining dot.
+        marked = [w for w in words if w[-1:] in MARKS]
+        letters = {c for c in {w[-2:-1] for w in marked} if self.tokenizer.normalizer.normalize_str(c)[-1:].isalpha()}
+        stems = {w: w[:-1] for w in marked if w[-2:-1] in letters}
         new = list({*words, *stems.values(), *MARKS}.difference(stems, self.known))
         parts = [new[a:a + 1000] for a in range(0, len(new), 1000)]
         for part, coded in zip(parts, self.tokenizer.encode_batch([" ".join(p) for p in parts], add_special_tokens=False)):
@@ -91,9 +94,6 @@ class WordEncoder:
         self.known.update((w, self.known[stem] + self.known[w[-1]]) for w, stem in stems.items())
 
 
-_ENCODERS: dict[int, WordEncoder] = {}
-
-
 def _projection() -> np.ndarray:
     return np.random.default_rng(7).standard_normal((HASHED, DIMENSIONS))
 
@@ -111,16 +111,17 @@ def curve_keys(packed: list[bytes]) -> np.ndarray:
 
 def tokenized(docs: DataFrame, model: str, end_id: int) -> DataFrame:
     """(doc_id, ids, place): packed ids with the end id, and the place on the curve."""
-    shared, key = docs.sparkSession.sparkContext.broadcast(model), hash(model)
+    shared, key = docs.sparkSession.sparkContext.broadcast(model), f"words-{hash(model)}"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if key not in _ENCODERS:
-            _ENCODERS[key] = WordEncoder(shared.value)
+        kept = worker_cache()
+        if key not in kept:
+            kept[key] = WordEncoder(shared.value)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for a in range(0, len(batch), 1000):
                 part = batch.slice(a, 1000)
-                packed = _ENCODERS[key].encode([t or "" for t in part["text"].to_pylist()], end)
+                packed = kept[key].encode([t or "" for t in part["text"].to_pylist()], end)
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], pa.array(packed, pa.binary()), pa.array(curve_keys(packed))],
                     names=["doc_id", "ids", "place"])
