@@ -35,22 +35,30 @@ class Scratch:
     """Tables of one operator in a folder of their own, removed when its result is written."""
 
     def __init__(self, spark: SparkSession, name: str):
-        self.spark, self.name, self.path, self.tables = spark, name, scratch_path(spark, name), 0
+        self.spark, self.name, self.path = spark, name, scratch_path(spark, name)
+        self.tables: list[DataFrame] = []
 
     def table(self, df: DataFrame) -> DataFrame:
         """Write ``df`` and read it again, as materialize does."""
-        self.tables += 1
-        path = f"{self.path}/{self.tables}"
+        path = f"{self.path}/{len(self.tables)}"
         df.write.option("compression", "zstd").parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        self.tables.append(self.spark.read.schema(df.schema).parquet(path))
+        return self.tables[-1]
+
+    def drop(self, table: DataFrame) -> None:
+        """Remove a table that nothing reads any more."""
+        self._remove(f"{self.path}/{next(i for i, t in enumerate(self.tables) if t is table)}")
 
     def result(self, df: DataFrame) -> DataFrame:
         """Write ``df`` outside the folder, then remove the folder."""
         out = materialize(df, self.name)
-        jvm = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        jvm.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(jvm, True)
+        self._remove(self.path)
         return out
 
+    def _remove(self, path: str) -> None:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
 
 def components(links: DataFrame) -> DataFrame:
     """(id, component): the smallest id reachable from each id over ``links`` (a, b).

@@ -89,9 +89,13 @@ def _sets(size: int):
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets reach the similarity, compared in whole numbers."""
+    """The pairs (a, b) whose whole sets reach the similarity, compared in whole numbers.
+
+    ``pairs`` is a written table, so where Spark sees that it is small, it goes to the
+    sets, and only the sets in a pair are shuffled.
+    """
     left = sets.select(F.col("id").alias("a"), F.col("grams").alias("x"))
-    right = sets.select(F.col("id").alias("b"), F.col("grams").alias("y"))
+    right = sets.select(F.col("id").alias("b"), F.col("grams").alias("y")).join(pairs.select("b"), "b", "left_semi")
     common = F.size(F.array_intersect("x", "y"))
     return (pairs.join(left, "a").join(right, "b").withColumn("common", common)
             .where(100 * F.col("common") >= percent * (F.size("x") + F.size("y") - F.col("common")))
@@ -131,6 +135,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     postings = prefixes.select("group", F.posexplode("prefix").alias("at", "gram"))
     repeated = scratch.table(postings.groupBy("gram").agg(F.count("*").alias("held")).where("held > 1").select("gram"))
     shared = scratch.table(postings.join(repeated, "gram", "left_semi"))
+    scratch.drop(prefixes)
     # Groups that share fewer n-grams than a pair must are in no pair.
     enough = shared.groupBy("group").agg(F.count("*").alias("n")).where(F.col("n") >= SHARED).select("group")
     shared = scratch.table(shared.join(enough, "group", "left_semi").join(groups.select("group", "size", "leader"), "group"))
@@ -153,7 +158,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     busy = shared.select("group").unionByName(crowded.select("group")).distinct()
     needed = members.join(busy, "group", "left_semi").select("id")
     sets = scratch.table(docs.join(needed, "id", "left_semi").mapInArrow(_sets(size), "id long, grams array<long>"))
-    first = scratch.table(_verified(star, sets, percent))
+    first = scratch.table(_verified(scratch.table(star), sets, percent))
     found = components(first)
 
     # What remains: documents that share n-grams and are in different components.
@@ -178,7 +183,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     right = tagged.select(F.col("group").alias("h"), F.col("id").alias("b"), F.col("component").alias("d"))
     rest = (pairs.unionByName(own).join(left, "g").join(right, "h")
             .where("c <> d and (g <> h or a < b)").select("a", "b"))
-    second = _verified(rest, sets, percent)
+    second = _verified(scratch.table(rest), sets, percent)
 
     label = components(first.unionByName(second)).withColumnRenamed("id", "leader")
     leaders = distinct.select(*whole_set, F.col("id").alias("leader")).join(label, "leader", "left").select(
