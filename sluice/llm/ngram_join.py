@@ -156,7 +156,8 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     star = to_leader.join(members, "group").select("a", F.col("id").alias("b")).where("a <> b").distinct()
 
     busy = shared.select("group").unionByName(crowded.select("group")).distinct()
-    needed = members.join(busy, "group", "left_semi").select("id")
+    # Written first, so that where these ids are few, they go to the texts and no text is shuffled.
+    needed = scratch.table(members.join(busy, "group", "left_semi").select("id"))
     sets = scratch.table(docs.join(needed, "id", "left_semi").mapInArrow(_sets(size), "id long, grams array<long>"))
     first = scratch.table(_verified(scratch.table(star), sets, percent))
     found = components(first)
