@@ -43,14 +43,20 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 @contextmanager
 def state_on_disk():
-    """Queries started in here keep their state in RocksDB; the session's own setting returns afterwards."""
-    conf = SparkSession.active().conf
-    before = conf.get(STATE_STORE)
-    conf.set(STATE_STORE, ROCKSDB)
+    """Queries started in here keep their state in RocksDB; the caller's own setting returns afterwards.
+
+    After a ``foreachBatch`` query, its copy of the session can still be the active one,
+    so the setting is made in the application's first session as well.
+    """
+    confs = [SparkSession.active().conf, SparkSession.builder.getOrCreate().conf]
+    before = [conf.get(STATE_STORE) for conf in confs]
+    for conf in confs:
+        conf.set(STATE_STORE, ROCKSDB)
     try:
         yield
     finally:
-        conf.set(STATE_STORE, before)
+        for conf, value in zip(confs, before):
+            conf.set(STATE_STORE, value)
 
 
 def run(query_builder: Callable[[], object]) -> None:
