@@ -22,7 +22,7 @@ from sluice.plans import logins as login_jobs
 from sluice.plans import sensors as sensor_jobs
 from sluice.session import scratch_path
 from sluice.sinks.cells import write_cells
-from sluice.streaming.arrivals import FullBatches, NewValues
+from sluice.streaming.arrivals import FullBatches, first_of_each_value
 from sluice.streaming.dedup import first_per_offset
 from sluice.streaming.handlers import ConsecutivePair, FailureBurst, SustainedRise, ValueJump
 from sluice.streaming.keyed import CounterChangelog, OrderedReplay
@@ -425,11 +425,9 @@ def login_new_address_alerts_stream(spark: SparkSession, folder: str, root: str
     root = root or scratch_path(spark, "new-addresses")
     good = table_stream(spark, folder, "login_events", max_files).filter(
         (F.col("event_type") == "success") & F.col("ip").isNotNull())
-    schema = "user_id long, ip string, login_seq long, event_time long, known_addresses long"
-    alerts = good.select("user_id", "ip", "login_seq", "event_time").groupBy("user_id").transformWithStateInPandas(
-        NewValues("user_id", "ip", "login_seq", "event_time", "known_addresses"), schema, "Append", "None")
-    run(_sink(alerts.filter("known_addresses > 0"), f"{root}/alerts", f"{root}/checkpoint"))
-    return spark.read.schema(schema).parquet(f"{root}/alerts")
+    known = first_of_each_value(good.select("user_id", "ip", "login_seq", "event_time"), "user_id", "ip", "login_seq",
+                                "known_addresses", f"{root}/addresses", f"{root}/checkpoint")
+    return known.filter("known_addresses > 0")
 
 
 def ragged_put_batches_stream(spark: SparkSession, folder: str, root: str | None = None,

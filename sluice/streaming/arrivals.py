@@ -1,46 +1,47 @@
-"""Keyed state over rows in the order of their arrival, whatever the size of the micro-batches."""
+"""What is known of each key from rows in the order of their arrival, whatever the size of the micro-batches."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.types import LongType, StructField, StructType
 
+from sluice.streaming.replay import run
 
-class NewValues(StatefulProcessor):
-    """The first row of each value of a key, with the number of values known before it.
 
-    The state has one entry per value. Of a micro-batch, only the first row of
-    each value is held in memory.
-    """
-
-    def __init__(self, key: str, value: str, seq: str, t: str, known: str):
-        self.columns, self.value, self.seq = [key, value, seq, t, known], value, seq
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.seen = handle.getMapState("seen", "value string", "seq long")
-        self.count = handle.getValueState("count", "n long")
+def first_of_each_value(stream: DataFrame, key: str, value: str, seq: str, known: str, out: str,
+                        checkpoint: str) -> DataFrame:
+    """The first row of each value of a key, with the number of values known before it as ``known``.
 
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        first = None
-        for pdf in rows:
-            both = pdf if first is None else pd.concat([first, pdf])
-            first = both.sort_values(self.seq).drop_duplicates(self.value)
-        if first is None or first.empty:
-            return
-        new = first[[not self.seen.containsKey((v,)) for v in first[self.value]]].copy()
-        if new.empty:
-            return
-        known = self.count.get()[0] if self.count.exists() else 0
-        for value, seq in zip(new[self.value], new[self.seq]):
-            self.seen.updateValue((value,), (int(seq),))
-        self.count.update((known + len(new),))
-        new[self.columns[-1]] = range(known, known + len(new))
-        yield new[self.columns]
-
-    def close(self) -> None:
-        pass
+    Each micro-batch is compared as a whole with the rows found earlier, which are
+    kept in ``out`` in a folder per batch, so a repeated batch overwrites itself. A later run
+    with the same folders goes on from where this one stopped.
+    """
+    columns = stream.columns
+    schema = StructType([*stream.schema.fields, StructField(known, LongType())])
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        new = batch.groupBy(key, value).agg(F.min_by(F.struct(*columns), seq).alias("_first")).select("_first.*")
+        before = F.lit(0)
+        if batch_id:
+            earlier = (batch.sparkSession.read.schema(StructType([*schema.fields, StructField("batch", LongType())]))
+                       .parquet(out).filter(F.col("batch") < batch_id))
+            seen = earlier.select(F.col(key).alias("_key"), F.col(value).alias("_value"))
+            new = new.join(seen, F.col(key).eqNullSafe(F.col("_key")) & (F.col(value) == F.col("_value")), "left_anti")
+            counts = seen.groupBy("_key").agg(F.count("*").alias("_before"))
+            new = new.join(counts, F.col(key).eqNullSafe(F.col("_key")), "left")
+            before = F.coalesce("_before", F.lit(0))
+        place = F.row_number().over(Window.partitionBy(key).orderBy(seq))
+        new.select(*columns, (before + place - 1).cast("long").alias(known)).write.mode("overwrite").parquet(
+            f"{out}/batch={batch_id}")
+
+    run(lambda: stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True).start())
+    return stream.sparkSession.read.schema(schema).parquet(out).select(*columns, known)
 
 
 class FullBatches(StatefulProcessor):

@@ -1,6 +1,8 @@
 """The streaming rise timer equals the batch operator applied to the rows the
 lateness rule keeps, which equals a plain event loop."""
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,3 +51,19 @@ def test_put_batches_do_not_depend_on_the_order_of_files(spark, sf0001):
     got = streams.ragged_put_batches_stream(spark, folder, max_files=1)
     a, b, only_stream, only_sql = diff(got, sf0001, expected_sql.load("ragged_put_batches_stream"))
     assert a and (a, only_stream, only_sql) == (b, [], [])
+
+
+def test_first_addresses_of_many_users_are_found_together(spark):
+    folder = scratch_path(spark, "many-users")
+    # Made-up logins: 100,000 users with two addresses each, the second one used twice.
+    rows = spark.range(300_000).select(
+        F.col("id").alias("login_seq"), (F.col("id") % 100_000).alias("user_id"),
+        F.when(F.col("id") < 100_000, "a").otherwise("b").alias("ip"), F.lit("success").alias("event_type"),
+        (2 * F.col("id")).alias("event_time"))
+    rows.write.parquet(f"{folder}/login_events.parquet")
+    begun = time.monotonic()
+    got = streams.login_new_address_alerts_stream(spark, folder)
+    assert got.where("ip = 'b' and login_seq = user_id + 100000 and event_time = 2 * login_seq and known_addresses = 1").count() == 100_000
+    assert got.count() == 100_000
+    # A call for each user takes a minute or more.
+    assert time.monotonic() - begun < 30
