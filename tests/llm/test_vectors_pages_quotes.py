@@ -1,5 +1,7 @@
 """Vector search, page texts and conversations. All inputs are made up for the tests."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 from sluice.llm.pages import extract, main_text
 from sluice.llm.quotes import _positions, conversations
 from sluice.llm.top_k import top_k
+from sluice.llm import vector_copies as vector_copies_module
 from sluice.llm.vector_copies import vector_copies
 
 ODD = [None, [], [0.0] * 16, [float("nan")] * 16, [None] + [1.0] * 15, [float("inf")] * 16, [1.0, 2.0]]
@@ -46,6 +49,25 @@ def test_vector_copies_against_all_pairs(spark):
     assert vector_copies(table(spark, [], "embedding")).collect() == []
 
 
+def test_vector_links_take_bounded_memory_however_many_rows_are_alike():
+    ids, unit = np.arange(100_000), np.tile([1.0, 0.0], (100_000, 1))
+    tracemalloc.start()
+    found = vector_copies_module.linked(ids[:500], unit[:500], np.arange(500), np.zeros(500, int), ids, unit, np.array([0, 100_000]), 0.95)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found["n"].to_pylist() == [99_999] * 500 + [0] * 500
+    assert peak < 150e6
+
+
+def test_vector_copies_across_many_small_shards(spark, monkeypatch):
+    monkeypatch.setattr(vector_copies_module, "SHARD_SIZE", 500)
+    monkeypatch.setattr(vector_copies_module, "QUERY_SIZE", 1500)
+    x = np.random.default_rng(3).normal(size=(300, 16))
+    x[150:] = 2 * x[:150]
+    got = sorted(vector_copies(table(spark, [*x.tolist(), *ODD], "embedding")).collect(), key=lambda r: r.vec_id)
+    assert [(r.n_links, r.component_id) for r in got[:300]] == [(1, i % 150) for i in range(300)]
+
+
 PAGE = """<html><head><title>T</title><script>var a = "</p><p>no";</script></head><body>
 <header>Site name</header><nav><ul><li>Home</li></ul></nav><div class="cookie notice">We use cookies, many of them, all day.</div>
 <article><h1>Bread &amp; salt</h1><p>The first   paragraph is of a fair length, with <b>bold</b> words.<p>Short.
