@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sluice.llm.pages import extract, main_text
 from sluice.llm.quotes import _positions, conversations
-from sluice.llm.top_k import top_k
+from sluice.llm.top_k import Groups, best, pivot_table, top_k
 from sluice.llm import vector_copies as vector_copies_module
 from sluice.llm.vector_copies import vector_copies
 
@@ -34,6 +34,20 @@ def test_top_k_equals_brute_force_with_ties(spark):
     assert top_k(table(spark, [], "vector"), F.lit(True)).collect() == []
 
 
+def test_queries_are_not_multiplied_with_groups_out_of_reach():
+    r = np.random.default_rng(4)
+    near, far = r.integers(90, 110, (256, 8)).astype(float), r.integers(-110, -90, (256, 8)).astype(float)
+    pivots, ids = np.stack([near[0], far[0]]), np.arange(512)
+    groups = Groups(ids, np.vstack([far, near]), pivots)
+    groups.vectors[groups.ids < 256] = np.nan
+    query, found, scores = best(near[:50], ids[256:306], pivot_table(near[:50], pivots), groups, 3)
+    assert np.isfinite(scores).all() and query.tolist() == np.repeat(np.arange(50), 3).tolist()
+    for q in range(50):
+        score = near @ near[q]
+        score[q] = -np.inf
+        assert found[query == q].tolist() == (256 + np.lexsort((ids[:256], -score))[:3]).tolist()
+
+
 def test_vector_copies_against_all_pairs(spark):
     r = np.random.default_rng(2)
     x = r.normal(size=(1500, 16))
